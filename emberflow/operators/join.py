@@ -40,3 +40,28 @@ def cogroup_two(left: DataFrame, right: DataFrame, key: str, left_name: str, rig
     return joined.select(key,
                          F.coalesce(left_name, F.array().cast(left.schema[left_name].dataType)).alias(left_name),
                          F.coalesce(right_name, F.array().cast(right.schema[right_name].dataType)).alias(right_name))
+
+
+def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.01, seed: int = 3) -> list:
+    """Keys holding at least ``share`` of the rows of ``df``, estimated from a seeded
+    sample; at most 1 / share keys can qualify, so the list is small by construction."""
+    counts = df.select(key).sample(False, fraction, seed).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    if total == 0:
+        return []
+    return [r[0] for r in counts.where(F.col("_n") >= share * total).select(key).collect()]
+
+
+def skew_aware_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner", share: float = 0.01,
+                    fraction: float = 0.01) -> DataFrame:
+    """Join on ``key`` with hot keys split off: their left rows meet a broadcast of the
+    matching right rows (checked to be small), so no reducer receives a hot key's rows;
+    the remaining keys use an ordinary shuffle join. AQE's skew-join split is a second line."""
+    hot = hot_keys(left, key, share, fraction)
+    if not hot:
+        return left.join(right, key, how)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    hot_right = right.where(is_hot)
+    small = broadcast_if_small(hot_right)
+    return (left.where(is_hot).join(small, key, how)
+            .unionByName(left.where(~is_hot).join(right.where(~is_hot), key, how)))
