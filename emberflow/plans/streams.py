@@ -137,3 +137,10 @@ STREAM_SOCKET_WORDS_SQL = """
 SELECT time_bucket(INTERVAL 3 SECOND, "timestamp") AS batch_start, word, count(*)::BIGINT AS n
 FROM """ + batch.CHAT_WORDS_SQL + """ GROUP BY 1, 2
 """
+
+
+# Reference SQL of the stream jobs whose batch twins live in the broker module.
+HEARTBEAT_DECODE_SQL = batch.HEARTBEAT_DECODE_SQL
+HEARTBEAT_WINDOW_COUNTS_SQL = batch.HEARTBEAT_WINDOW_COUNTS_SQL
+HEARTBEAT_BATCH_COUNTS_SQL = batch.HEARTBEAT_BATCH_COUNTS_SQL
+ALERT_HEARTBEAT_JOIN_SQL = batch.ALERT_HEARTBEAT_JOIN_SQL
