@@ -149,3 +149,20 @@ def sequence_file(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 SEQUENCE_FILE_SQL = WORD_COUNT_SQL
+
+
+# External program of the pipe job: print each line's first tab-separated field (its level).
+PIPE_COMMAND = ["cut", "-f", "1"]
+
+
+def pipe_command(spark: SparkSession, base_dir: str, command: list[str] | None = None) -> DataFrame:
+    """Each partition's log lines fed through an external program (default: the level
+    field), one process per partition; the program's output lines are the result."""
+    from emberflow.operators.external import pipe_partitions
+    lines = load(spark, base_dir, "log_lines").select(F.regexp_replace("line", "[\r\n]", " ").alias("line"))
+    return pipe_partitions(lines, "line", command or PIPE_COMMAND)
+
+
+PIPE_COMMAND_SQL = r"""
+SELECT split_part(regexp_replace(line, '[\r\n]', ' ', 'g'), chr(9), 1) AS line FROM log_lines
+"""
