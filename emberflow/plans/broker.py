@@ -32,7 +32,7 @@ DISTINCT_MESSAGES_SQL = """(SELECT DISTINCT ON (topic, "partition", "offset") *
 
 VALID_EVENTS_SQL = """(
   SELECT topic, "partition", "offset", "key", "timestamp", j->>'name' AS name,
-         make_timestamp_ms(CAST(j->>'evt_dt' AS BIGINT)) AS evt_dt,
+         to_timestamp(0) + to_milliseconds(CAST(j->>'evt_dt' AS BIGINT)) AS evt_dt,
          lower(trim(j->>'evt_type')) AS evt_type, lower(j->>'level') AS level, j->>'msg' AS msg
   FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
         FROM """ + DISTINCT_MESSAGES_SQL + """ WHERE topic IN ('heartbeats', 'alerts'))
@@ -120,27 +120,25 @@ class DecodeCounters:
     counters: DataFrame
 
 
-def decode_with_counters(spark: SparkSession, heartbeats: DataFrame, events_path: str,
+def decode_with_counters(spark: SparkSession, heartbeats: DataFrame, decoded_path: str,
                          late_seconds: int = 60) -> DecodeCounters:
-    """Write decoded heartbeats to ``events_path`` while counting messages, malformed
-    payloads and late events in the same pass (an observation on the write); retried
-    messages (same key and value at another offset) need a grouping of their own."""
-    from pyspark.sql import Observation
+    """Decode heartbeats in one pass that writes every message once with its validity
+    and lateness flags; the event table and the counters (messages, malformed, late,
+    retried) are both read from that written table, so the input is parsed once."""
     p = broker.with_payload(heartbeats)
     ev_ms = F.try_variant_get(F.col("_v"), "$.evt_dt", "bigint")
-    late = F.col("valid") & (F.unix_millis("timestamp") - ev_ms > late_seconds * 1000)
-    obs = Observation("decode_counters")
-    observed = p.observe(obs, F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("valid")).alias("malformed"),
-                         F.count_if(late).alias("late"))
-    observed.where("valid").select("topic", "partition", "offset", *broker.typed_fields(F.col("_v"))).drop(
-        "msg", "evt_ms").write.parquet(events_path)
-    got = obs.get
-    retried = (p.where("valid").groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
+    late = F.coalesce(F.col("valid") & (F.unix_millis("timestamp") - ev_ms > late_seconds * 1000), F.lit(False))
+    (p.select("topic", "partition", "offset", "key", "value", "timestamp", "valid", late.alias("late"),
+              *broker.typed_fields(F.col("_v")))
+     .drop("msg", "evt_ms").write.parquet(decoded_path))
+    d = spark.read.parquet(decoded_path)
+    events = d.where("valid").select("topic", "partition", "offset", "name", "evt_dt", "evt_type", "level")
+    retried = (d.where("valid").groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
                .where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("retried")))
-    counters = retried.select(F.lit(got["messages"]).cast("bigint").alias("messages"),
-                              F.lit(got["malformed"]).cast("bigint").alias("malformed"),
-                              F.lit(got["late"]).cast("bigint").alias("late"), "retried")
-    return DecodeCounters(spark.read.parquet(events_path), counters)
+    totals = d.agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("valid")).alias("malformed"),
+                   F.count_if("late").alias("late"))
+    # Both sides are single-row aggregates.
+    return DecodeCounters(events, totals.crossJoin(retried))
 
 
 def observed_counters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,7 +228,7 @@ def heartbeat_window_total(spark: SparkSession, base_dir: str) -> DataFrame:
 HEARTBEAT_WINDOW_TOTAL_SQL = """
 WITH e AS (SELECT CAST(floor(epoch_ms(evt_dt) / 1000) AS BIGINT) AS s FROM """ + VALID_EVENTS_SQL + """ WHERE topic = 'heartbeats'),
 w AS (SELECT unnest(range(s - 59, s + 1)) AS ws FROM e)
-SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end,
        count(*)::BIGINT AS beats FROM w GROUP BY ws
 """
 
@@ -238,7 +236,7 @@ SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) *
 HEARTBEAT_WINDOW_COUNTS_SQL = """
 WITH e AS (SELECT name, CAST(floor(epoch_ms(evt_dt) / 1000) AS BIGINT) AS s FROM """ + VALID_EVENTS_SQL + """ WHERE topic = 'heartbeats'),
 w AS (SELECT name, unnest(range(s - 59, s + 1)) AS ws FROM e)
-SELECT make_timestamp(ws * 1000000) AS window_start, make_timestamp((ws + 60) * 1000000) AS window_end,
+SELECT to_timestamp(ws) AS window_start, to_timestamp(ws + 60) AS window_end,
        name, count(*)::BIGINT AS beats FROM w GROUP BY ws, name
 """
 
@@ -305,7 +303,7 @@ def window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 WINDOW_WORD_COUNT_SQL = """
 WITH e AS (SELECT CAST(floor(epoch_us("timestamp") / 1000000) AS BIGINT) AS s, word FROM """ + CHAT_WORDS_SQL + """),
 w AS (SELECT word, unnest(CASE WHEN s % 2 = 0 THEN [s + 2] ELSE [s + 1, s + 3] END) AS e_end FROM e)
-SELECT make_timestamp((e_end - 3) * 1000000) AS window_start, make_timestamp(e_end * 1000000) AS window_end,
+SELECT to_timestamp(e_end - 3) AS window_start, to_timestamp(e_end) AS window_end,
        word, count(*)::BIGINT AS n
 FROM w GROUP BY e_end, word
 """

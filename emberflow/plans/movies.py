@@ -428,10 +428,9 @@ def zip_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     m = movies(spark, base_dir).select("movie_id", "title")
     v = viewers(spark, base_dir).select("user_id", "occupation")
     n = min(m.count(), v.count())
-    m_cut = dense_index(m, [F.col("movie_id")], "_i").where(F.col("_i") < n).drop("_i")
-    v_cut = dense_index(v, [F.col("user_id")], "_i").where(F.col("_i") < n).drop("_i")
-    z = zip_by_position(m_cut, [F.col("movie_id")], v_cut, [F.col("user_id")], check_lengths=False)
-    return z.select("position", "movie_id", "title", "user_id", "occupation")
+    mi = dense_index(m, [F.col("movie_id")], "position").where(F.col("position") < n)
+    vi = dense_index(v, [F.col("user_id")], "position").where(F.col("position") < n)
+    return mi.join(vi, "position").select("position", "movie_id", "title", "user_id", "occupation")
 
 
 ZIP_TABLES_SQL = """

@@ -144,3 +144,15 @@ HEARTBEAT_DECODE_SQL = batch.HEARTBEAT_DECODE_SQL
 HEARTBEAT_WINDOW_COUNTS_SQL = batch.HEARTBEAT_WINDOW_COUNTS_SQL
 HEARTBEAT_BATCH_COUNTS_SQL = batch.HEARTBEAT_BATCH_COUNTS_SQL
 ALERT_HEARTBEAT_JOIN_SQL = batch.ALERT_HEARTBEAT_JOIN_SQL
+
+
+def chat_top_words_kafka(spark: SparkSession, brokers: str, topics: list[str], n: int, checkpoint: str,
+                         out: str) -> DataFrame:
+    """Top-n chat words per one-second batch from a live Kafka subscription."""
+    return jobs.chat_top_words_job(broker.kafka_messages(spark, brokers, topics), checkpoint, out, n)
+
+
+def chat_top_words_stream(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The chat top-words job run as a stream over the stored messages."""
+    cp, out = _paths(spark, "chat-top-words")
+    return jobs.chat_top_words_job(_messages(spark, base_dir), cp, out, n)

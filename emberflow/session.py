@@ -40,24 +40,23 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
-    A local session without one gets a new folder under the system temp
-    directory; a cluster session without one is an error, because a
-    machine-local folder is not visible to other executors.
+    A local session without one gets a new folder under the system temp directory;
+    a cluster session without one is an error, because a machine-local folder is
+    not visible to other executors.
     """
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if root:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(root)
-        return root.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("spark.checkpoint.dir is unset; point it at shared storage")
-    root = tempfile.mkdtemp(prefix="emberflow-")
-    spark.conf.set("spark.checkpoint.dir", root)
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is unset; point it at shared storage")
+        root = tempfile.mkdtemp(prefix="emberflow-")
     sc.setCheckpointDir(root)
-    return root
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str) -> str:

@@ -233,3 +233,18 @@ def socket_word_counts(spark: SparkSession, host: str, port: int, checkpoint: st
     (counted.writeStream.option("checkpointLocation", checkpoint)
      .foreachBatch(BatchTaggedSink(out, lambda b, i: b.groupBy("word").agg(F.count(F.lit(1)).alias("n"))))
      .trigger(processingTime="3 seconds").start())
+
+
+def chat_top_words_job(messages: DataFrame, checkpoint: str, out: str, n: int = 10) -> DataFrame:
+    """Word counts per one-second broker-time batch of the chat topic, kept as windowed
+    state and upserted; the n most frequent words per batch are ranked at read time
+    (ties to the word that sorts later)."""
+    from emberflow.operators.order import top_n_per_key
+    spark = messages.sparkSession
+    counts = (chat_word_stream(messages).groupBy(F.window("timestamp", "1 second").start.alias("batch_start"), "word")
+              .agg(F.count(F.lit(1)).alias("n")))
+    run_available(counts, BatchTaggedSink(out), checkpoint, "update")
+    cur = latest_per_key(read_batches(spark, out, "batch_start timestamp, word string, n bigint"),
+                         ["batch_start", "word"])
+    top = top_n_per_key(cur, ["batch_start"], [F.col("n").desc(), F.col("word").desc()], n, "rank")
+    return top.select("batch_start", F.col("rank").cast("int"), "word", "n")

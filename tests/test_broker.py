@@ -47,3 +47,7 @@ def test_approx_distinct_within_bounds(spark, sf001):
     exact = m.agg(F.count_distinct("key").alias("k"), F.count_distinct("value").alias("v")).first()
     for e, x in ((est.keys_estimate, exact.k), (est.values_estimate, exact.v)):
         assert e == x if x < 100 else abs(e - x) <= 0.15 * x
+
+
+def test_chat_top_words_stream_equals_batch(spark, sf001):
+    assert_same(S.chat_top_words_stream(spark, sf001), sf001, B.CHAT_TOP_WORDS_SQL)

@@ -80,3 +80,15 @@ def test_estimates_cover_truth(spark, sf001):
     exact = {r.measure: r for r in S.estimate_with_bounds(spark, sf001, fraction=1.0).collect()}
     for m in ("sum", "mean", "count"):
         assert math.isclose(exact[m].low, float(truth[m])) and math.isclose(exact[m].high, float(truth[m]))
+
+
+def test_jdbc_round_trip_keeps_rows(spark, sf001):
+    from emberflow.sources.files import same_multiset
+    from emberflow.sources.jdbc import embedded_derby_url, read_table, write_table
+    url = embedded_derby_url()
+    for t in ["log_lines", "shipments"]:
+        src = spark.read.parquet(f"{sf001}/{t}.parquet")
+        write_table(src, url, t.upper())
+        back = read_table(spark, url, t.upper())
+        back = back.select(*[back[c].cast(src.schema[c].dataType).alias(c) for c in src.columns])
+        assert same_multiset(src, back).first().same
