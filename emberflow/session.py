@@ -13,11 +13,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Stream state lives in RocksDB (off the JVM heap, spilled to local disk, checkpointed
+# incrementally): sliding windows keep one state row per window and key, which outgrows
+# an in-heap state store long before it outgrows a disk.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -50,8 +50,11 @@ def test_window_counts_across_batches_and_late_rows(spark):
     b2 = [("heartbeats", 0, 10 + i, "s1", _hb("s1", T0 + 30_000 + i * 1000), T0 + 30_000 + i * 1000) for i in range(2)]
     far = T0 + 3 * 3600 * 1000
     b3 = [("heartbeats", 0, 20, "s1", _hb("s1", far), far)]
-    late = [("heartbeats", 0, 30, "s1", _hb("s1", T0 + 5000), far + 1000)]  # 3 h behind: beyond the watermark
-    _write_batches(spark, f"{root}/in", [b1, b2, b3, late])
+    # Late rows are dropped against the watermark of the batch before, so one more
+    # batch runs under the advanced watermark before the late row arrives.
+    b4 = [("heartbeats", 0, 21, "s1", _hb("s1", far + 1000), far + 1000)]
+    late = [("heartbeats", 0, 30, "s1", _hb("s1", T0 + 5000), far + 2000)]  # 3 h behind: beyond the watermark
+    _write_batches(spark, f"{root}/in", [b1, b2, b3, b4, late])
     stream = broker.file_messages(spark, f"{root}/in/*", max_files_per_trigger=1)
     out = jobs.window_counts_job(stream, f"{root}/cp", f"{root}/out")
     w = {r.window_start.timestamp(): r.beats for r in out.where(F.col("name") == "s1").collect()}
