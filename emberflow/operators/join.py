@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                       max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows
+    and at most ``max_bytes`` bytes, measured as the JSON text of its rows (an upper
+    estimate of the serialised size for the narrow rows that get broadcast).
 
-    The check reads at most ``max_rows + 1`` rows; beyond the bound the side is
-    returned unhinted and Spark plans a shuffle join (or AQE converts it at run time).
+    The check reads at most ``max_rows + 1`` rows in one small aggregate; beyond
+    either bound the side is returned unhinted and Spark plans a shuffle join (or AQE
+    converts it at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    width = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(width).alias("b")).first()
+    if probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
 
