@@ -29,6 +29,22 @@ def genre_names(flags: Column, first: int = 0) -> Column:
     return F.coalesce(F.filter(picked, lambda g: g.isNotNull()), F.array().cast("array<string>"))
 
 
+def genre_mask(flags: Column, first: int = 1) -> Column:
+    """The set genres as an integer: bit ``i - first`` is set when flag position
+    ``i >= first`` is 1 (0 when none is, or the flags are null)."""
+    mask = F.lit(0)
+    for pos in range(first, len(GENRES)):
+        mask = mask.bitwiseOR(F.when(F.try_element_at(flags, F.lit(pos + 1)) == 1, F.lit(1 << (pos - first)))
+                              .otherwise(F.lit(0)))
+    return mask
+
+
+def mask_members(mask: Column, width: int) -> Column:
+    """Positions 0..width-1 of the bits set in ``mask``, ascending."""
+    picked = [F.when(mask.bitwiseAND(F.lit(1 << b)) != 0, F.lit(b)) for b in range(width)]
+    return F.filter(F.array(*picked), lambda b: b.isNotNull())
+
+
 def time_of_day_band(hour: Column) -> Column:
     """7-11 morning, 12-13 lunch, 14-17 afternoon, 18-22 evening, 23 and 0-6 night."""
     return (F.when(hour.between(7, 11), "morning").when(hour.between(12, 13), "lunch")
