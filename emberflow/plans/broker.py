@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import utf8, words
-from emberflow.operators.aggregate import salted_group
+from emberflow.operators.aggregate import salted_group, spread_panes
 from emberflow.operators.join import skew_aware_join
 from emberflow.operators.order import top_n_per_key
 from emberflow.plans.movies import approx_distinct_count
@@ -209,14 +209,9 @@ def sliding_counts_by_panes(events: DataFrame, time_col: str, keys: list[str], l
     only then is each pane copied into the length/slide windows that hold it, so
     the copying works on pane counts, not on events.
     """
-    sec = F.floor(F.unix_micros(F.col(time_col)) / F.lit(1_000_000 * slide_s)).cast("long")
-    panes = events.groupBy(*keys, sec.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
-    k = length_s // slide_s
-    spread = panes.select(*keys, "_n", F.explode(F.sequence(F.col("_pane") - (k - 1), F.col("_pane"))).alias("_w"))
-    out = spread.groupBy(*keys, "_w").agg(F.sum("_n").alias(count))
-    start = F.timestamp_seconds(F.col("_w") * slide_s)
-    return out.select(start.alias("window_start"), (start + F.expr(f"INTERVAL {length_s} SECONDS")).alias("window_end"),
-                      *keys, count)
+    pane = F.window(F.col(time_col), f"{slide_s} seconds")
+    panes = events.groupBy(*keys, pane.start.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+    return spread_panes(panes, "_pane", keys, "_n", length_s, slide_s, count)
 
 
 def heartbeat_window_total(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import utf8, words
+from emberflow.operators.aggregate import spread_panes
 from emberflow.sources import broker
 from emberflow.streaming.runner import BatchTaggedSink, latest_per_key, read_batches, run_available
 
@@ -64,20 +65,26 @@ def quarantined(spark: SparkSession, quarantine_out: str) -> DataFrame:
     return read_batches(spark, quarantine_out, QUARANTINE_SCHEMA).drop("batch_id")
 
 
-def window_counts_job(messages: DataFrame, checkpoint: str, out: str, by_name: bool = True) -> DataFrame:
-    """Heartbeats in sliding 60-second event-time windows every second (per sender, or in
-    total), with a one-hour event-time watermark; update mode keeps only open windows
-    in state and the sink upserts changed windows."""
+def window_counts_job(messages: DataFrame, checkpoint: str, out: str, by_name: bool = True,
+                      length_s: int = 60, slide_s: int = 1) -> DataFrame:
+    """Heartbeats in sliding ``length_s`` event-time windows every ``slide_s`` seconds (per
+    sender, or in total), with a one-hour event-time watermark.
+
+    The stream's checkpointed state holds one count per (sender, slide-sized pane),
+    updated in update mode and upserted by the sink; a 60 s window sliding by 1 s spans
+    60 panes, so this state is 60 times smaller than one row per window and sender. The
+    returned window table adds each current pane count into the windows that hold it.
+    """
     spark = messages.sparkSession
     ev = event_time_events(messages, ("heartbeats",))
-    keys = [F.window("evt_dt", "60 seconds", "1 second").alias("w")] + ([F.col("name")] if by_name else [])
-    counts = ev.groupBy(*keys).agg(F.count(F.lit(1)).alias("beats"))
-    flat = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         *(["name"] if by_name else []), "beats")
+    keys = ["name"] if by_name else []
+    pane = F.window("evt_dt", f"{slide_s} seconds").alias("p")
+    counts = ev.groupBy(pane, *keys).agg(F.count(F.lit(1)).alias("beats"))
+    flat = counts.select(F.col("p.start").alias("pane_start"), *keys, "beats")
     run_available(flat, BatchTaggedSink(out), checkpoint, "update")
-    schema = "window_start timestamp, window_end timestamp, " + ("name string, " if by_name else "") + "beats bigint"
-    key = ["window_start", "window_end"] + (["name"] if by_name else [])
-    return latest_per_key(read_batches(spark, out, schema), key)
+    schema = "pane_start timestamp, " + ("name string, " if by_name else "") + "beats bigint"
+    current = latest_per_key(read_batches(spark, out, schema), ["pane_start"] + keys)
+    return spread_panes(current, "pane_start", keys, "beats", length_s, slide_s, "beats")
 
 
 def chat_word_stream(messages: DataFrame) -> DataFrame:
