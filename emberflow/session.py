@@ -28,6 +28,25 @@ SESSION_DEFAULTS = {
 }
 
 
+def scale_settings(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Partition settings for reading ``input_bytes`` on ``total_cores`` executor cores.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with enough
+    partitions that each holds about ``partition_bytes`` of the input (at least three
+    waves of tasks), and adaptive execution coalesces the small ones and splits skewed
+    ones at run time. At 100 TB and 256 MB this is about 400,000 shuffle partitions.
+    """
+    waves = 3 * max(1, total_cores)
+    shuffle = max(waves, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(partition_bytes // 8),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "emberflow",
                   extra: dict | None = None) -> SparkSession:
     """Create or get a session with the settings the jobs assume (UTC, AQE, no UI)."""
