@@ -87,9 +87,14 @@ def typed_fields(v: Column) -> list[Column]:
 def decode(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split messages into (events, quarantine). Events carry the message identity and
     broker timestamp beside the typed fields; quarantine keeps invalid rows unchanged."""
-    p = with_payload(messages)
-    events = p.where("valid").select("topic", "partition", "offset", "key", "timestamp", *typed_fields(F.col("_v")))
-    quarantine = p.where(~F.col("valid")).select(*messages.columns)
+    return split_parsed(with_payload(messages), messages.columns)
+
+
+def split_parsed(parsed: DataFrame, message_columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(events, quarantine) of messages already carrying ``_v`` and ``valid``."""
+    events = parsed.where("valid").select("topic", "partition", "offset", "key", "timestamp",
+                                          *typed_fields(F.col("_v")))
+    quarantine = parsed.where(~F.col("valid")).select(*message_columns)
     return events, quarantine
 
 

@@ -12,6 +12,7 @@ Event-time windows use a one-hour watermark on ``evt_dt``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +53,16 @@ def decode_job(messages: DataFrame, checkpoint: str, events_out: str, quarantine
     spark = messages.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        events, bad = broker.decode(batch)
-        events.select("topic", "partition", "offset", "name", "evt_dt", "evt_type", "level").write.mode(
-            "overwrite").parquet(f"{events_out}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
+        # Two writes read the same batch: keep it once (memory, spilling to disk) rather
+        # than read, deduplicate and parse the batch a second time.
+        parsed = broker.with_payload(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            events, bad = broker.split_parsed(parsed, batch.columns)
+            events.select("topic", "partition", "offset", "name", "evt_dt", "evt_type", "level").write.mode(
+                "overwrite").parquet(f"{events_out}/batch_id={batch_id}")
+            bad.write.mode("overwrite").parquet(f"{quarantine_out}/batch_id={batch_id}")
+        finally:
+            parsed.unpersist()
 
     run_available(deduplicated(messages, ("heartbeats", "alerts")), sink, checkpoint)
     return read_batches(spark, events_out, EVENT_SCHEMA).drop("batch_id")
