@@ -152,9 +152,8 @@ def batch_sql_counts_job(messages: DataFrame, checkpoint: str, out: str, sql_of)
     spark = messages.sparkSession
 
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        view = f"heartbeat_batch_{batch_id}"
-        batch.createOrReplaceTempView(view)
-        return batch.sparkSession.sql(sql_of(view))
+        # The batch is passed as a query argument: its view lives only for this query.
+        return batch.sparkSession.sql(sql_of("{batch}"), batch=batch)
 
     run_available(decoded_events(messages, ("heartbeats",)), BatchTaggedSink(out, per_batch), checkpoint)
     b = read_batches(spark, out, "batch_start timestamp, name string, events bigint")
