@@ -51,6 +51,12 @@ def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.running_word_count_job(_messages(spark, base_dir), cp, out)
 
 
+def running_word_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running word totals over the chat stream, kept by a user state-update function."""
+    cp, out = _paths(spark, "chat-word-state")
+    return jobs.running_word_state_job(_messages(spark, base_dir), cp, out)
+
+
 RUNNING_WORD_COUNT_SQL = """
 SELECT word, count(*)::BIGINT AS n FROM """ + batch.CHAT_WORDS_SQL + """ GROUP BY word
 """
@@ -156,3 +162,6 @@ def chat_top_words_stream(spark: SparkSession, base_dir: str, n: int = 10) -> Da
     """The chat top-words job run as a stream over the stored messages."""
     cp, out = _paths(spark, "chat-top-words")
     return jobs.chat_top_words_job(_messages(spark, base_dir), cp, out, n)
+
+
+RUNNING_WORD_STATE_SQL = RUNNING_WORD_COUNT_SQL

@@ -20,6 +20,7 @@ from emberflow.functions.text import utf8, words
 from emberflow.operators.aggregate import spread_panes
 from emberflow.sources import broker
 from emberflow.streaming.runner import BatchTaggedSink, latest_per_key, read_batches, run_available
+from emberflow.streaming.state import running_count, update_state_by_key
 
 DEDUP_DELAY = "1 hour"
 EVENT_DELAY = "1 hour"
@@ -107,6 +108,16 @@ def running_word_count_job(messages: DataFrame, checkpoint: str, out: str) -> Da
     return latest_per_key(read_batches(spark, out, "word string, n bigint"), ["word"])
 
 
+def running_word_state_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Running word totals of the chat topic kept by a user update function
+    (``update_state_by_key``) instead of a built-in aggregate."""
+    spark = messages.sparkSession
+    ones = chat_word_stream(messages).select("word", F.lit(1).cast("long").alias("one"))
+    totals = update_state_by_key(ones, "word", "one", running_count, "n long", "string")
+    run_available(totals, BatchTaggedSink(out), checkpoint, "update")
+    return latest_per_key(read_batches(spark, out, "word string, n bigint"), ["word"])
+
+
 def critical_alerts_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
     """Stateless: valid alerts whose level is 'critical', reshaped as they arrive."""
     spark = messages.sparkSession

@@ -21,6 +21,7 @@ CASES = [
     (S.heartbeat_decode, B.HEARTBEAT_DECODE_SQL),
     (S.heartbeat_window_counts, B.HEARTBEAT_WINDOW_COUNTS_SQL),
     (S.running_word_count, S.RUNNING_WORD_COUNT_SQL),
+    (S.running_word_state, S.RUNNING_WORD_STATE_SQL),
     (S.critical_alerts_stream, S.CRITICAL_ALERTS_STREAM_SQL),
     (S.stream_idempotent_sink, S.NAME_TOTALS_SQL),
     (S.heartbeat_batch_counts, B.HEARTBEAT_BATCH_COUNTS_SQL),

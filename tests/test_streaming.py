@@ -89,3 +89,30 @@ def test_decode_quarantines_malformed(spark):
     got = sorted((r.offset, r.evt_type, r.level) for r in ev.collect())
     assert got == [(1, "heartbeat", None), (5, None, "critical")]
     assert sorted(r.offset for r in jobs.quarantined(spark, f"{root}/q").collect()) == [2, 3, 4]
+
+
+def test_user_state_survives_restart_and_forgets_keys(spark):
+    from emberflow.streaming.runner import latest_per_key, run_available
+    from emberflow.streaming.state import running_count, update_state_by_key
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def capped(values, state):
+        # A running total that forgets its key once it passes 4.
+        total = running_count(values, state)
+        return None if total[0] > 4 else total
+
+    def run():
+        stream = spark.readStream.schema("k string, v long").parquet(f"{root}/in/*")
+        totals = update_state_by_key(stream, "k", "v", capped, "n long", "string")
+        run_available(totals, BatchTaggedSink(f"{root}/out"), f"{root}/cp", "update")
+        return {r.k: r.n for r in latest_per_key(read_batches(spark, f"{root}/out", "k string, n bigint"),
+                                                 ["k"]).collect()}
+
+    spark.createDataFrame([("a", 1), ("a", 1), ("b", 3)], "k string, v long").write.parquet(f"{root}/in/1")
+    assert run() == {"a": 2, "b": 3}
+    spark.createDataFrame([("a", 1), ("b", 2), ("c", 1)], "k string, v long").write.parquet(f"{root}/in/2")
+    # b passed 4 and was forgotten: its last emitted total stays, later values start again.
+    assert run() == {"a": 3, "b": 3, "c": 1}
+    spark.createDataFrame([("b", 1)], "k string, v long").write.parquet(f"{root}/in/3")
+    assert run() == {"a": 3, "b": 1, "c": 1}
