@@ -78,3 +78,29 @@ def test_max_bid_sum_counts_each_spelling_once(spark):
 def test_sorted_values_with_nulls_first(spark):
     df = spark.createDataFrame([(1, 2), (1, None), (1, 2)], "k int, v int")
     assert sorted_values_with_repeats(df, "k", "v", "vs").first().vs == [None, 2, 2]
+
+
+def test_spread_panes_golden(spark):
+    import pytest
+
+    from emberflow.operators.aggregate import spread_panes
+
+    panes = spark.createDataFrame([("s", 0, 2), ("s", 1, 1), ("t", 1, 5)], "name string, sec long, n long").select(
+        "name", F.timestamp_seconds("sec").alias("pane_start"), "n")
+    got = {(r.name, int(r.window_start.timestamp()), int(r.window_end.timestamp())): r.total
+           for r in spread_panes(panes, "pane_start", ["name"], "n", 3, 1, "total").collect()}
+    assert got == {("s", -2, 1): 2, ("s", -1, 2): 3, ("s", 0, 3): 3, ("s", 1, 4): 1,
+                   ("t", -1, 2): 5, ("t", 0, 3): 5, ("t", 1, 4): 5}
+    with pytest.raises(ValueError):
+        spread_panes(panes, "pane_start", ["name"], "n", 3, 2, "total")
+
+
+def test_genre_mask_members_round_trip(spark):
+    from emberflow.functions.catalog import genre_mask, mask_members
+
+    flags = [[1] + [0] * 18, [0, 1, 0, 1] + [0] * 14 + [1], None, [0, 1]]
+    df = spark.createDataFrame([(f,) for f in flags], "f array<int>")
+    got = [(r.m, r.bits) for r in df.select(genre_mask(F.col("f")).alias("m"))
+           .select("m", mask_members(F.col("m"), 18).alias("bits")).collect()]
+    # Position 0 (unknown) is left out; a short or null flag list reads as unset positions.
+    assert got == [(0, []), ((1 << 0) | (1 << 2) | (1 << 17), [0, 2, 17]), (0, []), (1, [0])]
