@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emberflow.operators.aggregate import with_single_row
 from emberflow.operators.order import running_sums
 
 
@@ -77,7 +78,7 @@ def roc_curve(df: DataFrame, label: str, score: str) -> DataFrame:
     start = spark.createDataFrame([(float("inf"), 0.0, 0.0)], "threshold double, fpr double, tpr double")
     curve = start.unionByName(pts.drop("_seg"))
     # The area is one number, attached to every point of the curve.
-    return curve.crossJoin(area)
+    return with_single_row(curve, area)
 
 
 def pr_area(df: DataFrame, label: str, score: str) -> DataFrame:

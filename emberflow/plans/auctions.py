@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.operators.aggregate import equal_width_histogram
+from emberflow.operators.aggregate import equal_width_histogram, side_by_side
 from emberflow.operators.order import dense_index, first_k, top_n_per_key
 from emberflow.sources.tables import load
 
@@ -238,8 +238,7 @@ def purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     per_item = p.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
     top = per_item.agg(F.min(F.struct((-F.col("n")).alias("nn"), F.col("item"))).alias("t")).select(
         F.col("t.item").alias("top_item"), (-F.col("t.nn")).alias("top_item_purchases"))
-    # Both sides are single-row aggregates.
-    return totals.crossJoin(top)
+    return side_by_side(totals, top)
 
 
 PURCHASE_SUMMARY_SQL = """

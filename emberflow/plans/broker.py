@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import utf8, words
-from emberflow.operators.aggregate import salted_group, spread_panes
+from emberflow.operators.aggregate import salted_group, side_by_side, spread_panes
 from emberflow.operators.join import skew_aware_join
 from emberflow.operators.order import top_n_per_key
 from emberflow.plans.movies import approx_distinct_count
@@ -137,8 +137,7 @@ def decode_with_counters(spark: SparkSession, heartbeats: DataFrame, decoded_pat
                .where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("retried")))
     totals = d.agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("valid")).alias("malformed"),
                    F.count_if("late").alias("late"))
-    # Both sides are single-row aggregates.
-    return DecodeCounters(events, totals.crossJoin(retried))
+    return DecodeCounters(events, side_by_side(totals, retried))
 
 
 def observed_counters(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberflow.operators.aggregate import with_single_row
 from emberflow.operators.order import top_n_per_key
 from emberflow.operators.sample import stratified_exact, stratified_sample
 from emberflow.session import work_path
@@ -27,8 +28,7 @@ def value_share(spark: SparkSession, base_dir: str) -> DataFrame:
     d = incidents(spark, base_dir).distinct()
     counts = d.groupBy("pddistrict").agg(F.count(F.lit(1)).alias("n"))
     total = counts.agg(F.sum("n").alias("_t"))
-    # The total is a single-row aggregate.
-    return counts.crossJoin(total).select("pddistrict", "n", (F.col("n") / F.col("_t")).alias("share"))
+    return with_single_row(counts, total).select("pddistrict", "n", (F.col("n") / F.col("_t")).alias("share"))
 
 
 VALUE_SHARE_SQL = """

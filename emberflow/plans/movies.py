@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.catalog import genre_names, time_of_day_band
+from emberflow.operators.aggregate import side_by_side
 from emberflow.operators.join import broadcast_if_small, cogroup_two, sorted_values_with_repeats
 from emberflow.operators.order import dense_index, previous_row
 from emberflow.sources.tables import load
@@ -249,8 +250,7 @@ def rating_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.count_distinct(F.lower(F.trim("occupation"))).alias("occupations"))
     mstats = m.agg(F.count(F.lit(1)).alias("n_movies"))
     med = discrete_median(r, "rating").select(F.col("median").alias("rating_median"))
-    # Each side is a single-row aggregate.
-    one = rstats.crossJoin(vstats).crossJoin(mstats).crossJoin(med)
+    one = side_by_side(rstats, vstats, mstats, med)
     metrics = {
         "n_viewers": F.col("n_viewers"), "n_movies": F.col("n_movies"), "n_ratings": F.col("n_ratings"),
         "n_raters": F.col("n_raters"), "n_rated_movies": F.col("n_rated_movies"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberflow.ml.features import parse_number
 from emberflow.ml.metrics import confusion_summary, hard_label_roc_area, pr_area, roc_curve
+from emberflow.operators.aggregate import with_single_row
 from emberflow.operators.join import broadcast_if_small
 from emberflow.operators.order import dense_index
 from emberflow.sources.tables import load
@@ -222,7 +223,7 @@ def roc_auc(spark: SparkSession, base_dir: str, hard_labels: bool = False) -> Da
     if hard_labels:
         pred = lab.withColumn("prediction", rule_prediction())
         area = hard_label_roc_area(pred, "label", "prediction")
-        return roc_curve(pred, "label", "prediction").drop("area").crossJoin(area)
+        return with_single_row(roc_curve(pred, "label", "prediction").drop("area"), area)
     return roc_curve(lab.withColumn("score", link_score()), "label", "score")
 
 
