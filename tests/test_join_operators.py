@@ -44,3 +44,22 @@ def test_skew_aware_join_equals_plain_join(spark):
                      key=str)
         want = sorted(map(tuple, left.join(right, "key", how).collect()), key=str)
         assert got == want
+
+
+def test_single_row_helpers_keep_types_and_nulls(spark):
+    from decimal import Decimal
+
+    from emberflow.operators.aggregate import side_by_side, with_single_row
+
+    df = spark.createDataFrame([(1, 2.5, Decimal("1.25")), (2, None, None)], "k int, x double, d decimal(10,2)")
+    empty = df.where("k > 5")
+    totals = df.agg(F.sum("k").alias("sk"), F.max("x").alias("mx"), F.sum("d").alias("sd"))
+    nothing = empty.agg(F.sum("k").alias("ek"), F.count("k").alias("en"))
+    one = side_by_side(totals, nothing)
+    assert one.schema.simpleString() == "struct<sk:bigint,mx:double,sd:decimal(20,2),ek:bigint,en:bigint>"
+    assert [tuple(r) for r in one.collect()] == [(3, 2.5, Decimal("1.25"), None, 0)]
+    attached = with_single_row(df, totals).orderBy("k")
+    assert attached.schema["sd"].dataType.simpleString() == "decimal(20,2)"
+    assert [(r.k, r.sk, r.mx) for r in attached.collect()] == [(1, 3, 2.5), (2, 3, 2.5)]
+    # An aggregate over no rows still attaches its (null or zero) values.
+    assert [(r.k, r.ek, r.en) for r in with_single_row(df, nothing).orderBy("k").collect()] == [(1, None, 0), (2, None, 0)]
