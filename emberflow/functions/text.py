@@ -13,14 +13,15 @@ WHITESPACE_RUN = r"[ \t\n\u000B\f\r]+"
 def words(text: Column, lower: bool = True) -> Column:
     """Array of words: (Unicode) lower-cased, split on runs of white space, empty pieces dropped."""
     src = F.lower(text) if lower else text
-    return F.filter(F.split(src, WHITESPACE_RUN, -1), lambda w: w != F.lit(""))
+    # array_remove (not a lambda filter) keeps the split inside generated code.
+    return F.array_remove(F.split(src, WHITESPACE_RUN, -1), "")
 
 
 def space_tokens(text: Column, lower: bool = True, keep_empty: bool = False) -> Column:
     """Array of tokens split on each single space; empty tokens kept only on request."""
     src = F.lower(text) if lower else text
     parts = F.split(src, " ", -1)
-    return parts if keep_empty else F.filter(parts, lambda w: w != F.lit(""))
+    return parts if keep_empty else F.array_remove(parts, "")
 
 
 def utf8(binary: Column) -> Column:

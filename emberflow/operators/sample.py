@@ -36,12 +36,11 @@ def stratified_exact(df: DataFrame, key: str, identity: str, fractions: dict[str
     the rows whose index lies within its first ceil(n f) positions.
     """
     keyed = df.withColumn("_h", F.xxhash64(F.lit(seed), F.col(identity)))
-    sizes = (keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-             .withColumn("_f", fraction_of(F.col(key), fractions, default)))
-    sizes = sizes.withColumn("_take", F.ceil(F.col("_n") * F.coalesce("_f", F.lit(0.0)) - F.lit(1e-9)))
     indexed = dense_index(keyed, [F.col(key).asc_nulls_first(), F.col("_h").asc(), F.col(identity).asc()], "_i")
-    first = indexed.groupBy(key).agg(F.min("_i").alias("_first"))
-    bounds = broadcast_if_small(sizes.join(first, key).select(key, "_first", "_take"))
+    # Stratum size and first position in one aggregate of the indexed rows.
+    sizes = indexed.groupBy(key).agg(F.count(F.lit(1)).alias("_n"), F.min("_i").alias("_first"))
+    take = F.ceil(F.col("_n") * F.coalesce(fraction_of(F.col(key), fractions, default), F.lit(0.0)) - F.lit(1e-9))
+    bounds = broadcast_if_small(sizes.select(key, "_first", take.alias("_take")))
     out = indexed.join(bounds, key).where(F.col("_i") - F.col("_first") < F.col("_take"))
     return out.drop("_h", "_i", "_first", "_take")
 
