@@ -41,8 +41,8 @@ def genre_mask(flags: Column, first: int = 1) -> Column:
 
 def mask_members(mask: Column, width: int) -> Column:
     """Positions 0..width-1 of the bits set in ``mask``, ascending."""
-    picked = [F.when(mask.bitwiseAND(F.lit(1 << b)) != 0, F.lit(b)) for b in range(width)]
-    return F.filter(F.array(*picked), lambda b: b.isNotNull())
+    picked = [F.when(mask.bitwiseAND(F.lit(1 << b)) != 0, F.lit(b)).otherwise(F.lit(-1)) for b in range(width)]
+    return F.array_remove(F.array(*picked), -1)
 
 
 def time_of_day_band(hour: Column) -> Column:
