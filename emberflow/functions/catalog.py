@@ -24,9 +24,10 @@ WIND_MAX_KMH = 67.0
 
 def genre_names(flags: Column, first: int = 0) -> Column:
     """Names of the flag positions set to 1, in position order (empty when none)."""
-    names = F.array(*[F.lit(g) for g in GENRES])
-    picked = F.transform(flags, lambda x, i: F.when((x == 1) & (i >= first), F.element_at(names, i + 1)))
-    return F.coalesce(F.filter(picked, lambda g: g.isNotNull()), F.array().cast("array<string>"))
+    # One expression per known position (no lambda), unset positions as "" then removed.
+    picked = [F.when(F.try_element_at(flags, F.lit(pos + 1)) == 1, F.lit(name)).otherwise(F.lit(""))
+              for pos, name in enumerate(GENRES) if pos >= first]
+    return F.array_remove(F.array(*picked), "")
 
 
 def genre_mask(flags: Column, first: int = 1) -> Column:
