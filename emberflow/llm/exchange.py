@@ -156,16 +156,17 @@ def tallied(shards: Shards, name: str) -> list[int]:
     return [row["total"] for row in rows]
 
 
+def converse(shards: Shards, name: str, speak: Callable[[pa.Table, dict], pa.Table],
+             answer: Callable[[pa.Table], pa.Table], kinds: dict[str, np.dtype]) -> Shards:
+    """One round in which shards write their own messages."""
+    replies = written(visit(shards, speak, MESSAGE, kinds).groupBy("bucket").applyInArrow(answer, REPLY), name)
+    return Shards(shards.docs, shards.buckets, replies if shards.replies is None else shards.replies.union(replies))
+
+
 def ask(shards: Shards, name: str, question: Callable[[pa.Table, dict], tuple[np.ndarray, np.ndarray]],
         answer: Callable[[pa.Table], pa.Table], kinds: dict[str, np.dtype]) -> Shards:
     """One round: ``question`` gives a shard's distinct sorted keys and their numbers, and
     ``answer`` handles a bucket. ``kinds`` has the number type of every earlier round."""
     buckets = shards.buckets
-
-    def speak(docs: pa.Table, known: dict) -> pa.Table:
-        if not docs.num_rows:
-            return messages(0, name, np.zeros(0, np.uint64), np.zeros(0, np.uint64), buckets)
-        return messages(docs["shard"][0].as_py(), name, *question(docs, known), buckets)
-
-    replies = written(visit(shards, speak, MESSAGE, kinds).groupBy("bucket").applyInArrow(answer, REPLY), name)
-    return Shards(shards.docs, buckets, replies if shards.replies is None else shards.replies.union(replies))
+    return converse(shards, name, lambda docs, known: messages(docs["shard"][0].as_py(), name, *question(docs, known), buckets),
+                    answer, kinds)
