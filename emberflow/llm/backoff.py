@@ -19,7 +19,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from emberflow.llm.exchange import Shards, ask, combined, distinct, mixed, shard, tallied, visit
+from emberflow.llm.exchange import Keys, Shards, ask, combined, converse, messages, mixed, shard, tallied, visit
 from emberflow.sources.tables import load
 
 WORDS, PAIRS, CONTEXTS = "words", "pairs", "contexts"
@@ -66,7 +66,7 @@ class Corpus:
     """Totals over all training text."""
 
     words: list[int]
-    pairs: list[int] | None = None
+    pairs: list[int]
 
     @property
     def tokens(self) -> int:
@@ -98,39 +98,32 @@ class Tokens:
         self.words, self.contexts = np.concatenate(parts), np.concatenate(before)
         self.training = np.array([is_training(i) for i in docs["doc_id"].to_pylist()], bool)
         self.counted = np.repeat(self.training, self.lengths).astype(np.int64)
-        self.word_keys = mixed(self.words)
-        self.context_keys = mixed(self.contexts)
-        self.pair_keys = mixed(self.contexts, self.words) & PAIR_BITS
+        self.word_keys = Keys(mixed(self.words))
+        self.pair_keys = Keys(mixed(self.contexts, self.words) & PAIR_BITS)
 
-    def word_question(self) -> tuple[np.ndarray, np.ndarray]:
-        return distinct(self.word_keys, self.counted, np.add)
-
-    def pair_question(self) -> tuple[np.ndarray, np.ndarray]:
-        return distinct(self.pair_keys, self.counted, np.add)
+    def count_messages(self, shard_number: int, buckets: int) -> pa.Table:
+        """Training counts of all words and pairs."""
+        return pa.concat_tables([messages(shard_number, name, keys.distinct, keys.combine(self.counted, np.add), buckets)
+                                 for name, keys in ((WORDS, self.word_keys), (PAIRS, self.pair_keys))])
 
     def context_question(self, known: dict, corpus: Corpus) -> tuple[np.ndarray, np.ndarray]:
         """For every context: the pairs that this shard speaks for."""
-        pairs, first = np.unique(self.pair_keys, return_index=True)
-        counts, owned = known[PAIRS] >> 1, (known[PAIRS] & 1).astype(bool)
-        speaks = owned & (counts > 0)
-        probability = corpus.word_probability(self.word_counts(known)[first])
+        first = self.pair_keys.order[self.pair_keys.starts]
+        counts, owned = known[PAIRS] >> 1, known[PAIRS] & 1
+        probability = corpus.word_probability(self.word_keys.spread(known[WORDS] >> 1)[first])
         share = discounts(corpus.pairs)[np.minimum(counts, TRUSTED + 1)] * counts + 1j * probability
-        return distinct(np.concatenate([self.context_keys[first], self.context_keys]),
-                        np.concatenate([np.where(speaks, share, 0), np.zeros(len(self.words), np.complex128)]), np.add)
-
-    def word_counts(self, known: dict) -> np.ndarray:
-        keys, _ = self.word_question()
-        return known[WORDS][np.searchsorted(keys, self.word_keys)]
+        contexts = Keys(mixed(self.contexts[first]))
+        return contexts.distinct, contexts.combine(np.where((owned > 0) & (counts > 0), share, 0), np.add)
 
     def scores(self, known: dict, corpus: Corpus) -> dict[str, np.ndarray]:
         """Per document: tokens, known tokens, and the log10 probabilities of both models."""
-        counts = self.word_counts(known)
+        counts = self.word_keys.spread(known[WORDS] >> 1)
         starts = np.cumsum(self.lengths) - self.lengths
         # The word before has the count before; a text begins as often as one ends.
         followed = np.concatenate([[0], counts[:-1]])
         followed[starts] = counts[starts + self.lengths - 1]
-        pair_counts = (known[PAIRS] >> 1)[np.searchsorted(np.unique(self.pair_keys), self.pair_keys)]
-        context = known[CONTEXTS][np.searchsorted(np.unique(self.context_keys), self.context_keys)]
+        pair_counts = self.pair_keys.spread(known[PAIRS] >> 1)
+        context = Keys(mixed(self.contexts)).spread(known[CONTEXTS])
         alone = corpus.word_probability(counts)
         total = followed + RESERVED
         unseen = np.maximum(1 - context.real / total, 0) / np.maximum(1 - context.imag, 1e-12)
@@ -149,13 +142,12 @@ def score_texts(docs: DataFrame) -> DataFrame:
     tokens are unknown.
     """
     shards: Shards = shard(docs)
-    shards = ask(shards, WORDS, lambda docs, _: Tokens(docs).word_question(), combined(np.add, np.int64, count_tally), {})
-    corpus = Corpus(tallied(shards, WORDS) or count_tally(np.zeros(0, np.int64)))
-    kinds = {WORDS: KINDS[WORDS]}
-    shards = ask(shards, PAIRS, lambda docs, _: Tokens(docs).pair_question(),
-                 combined(np.add, np.int64, count_tally, own=True), kinds)
-    corpus.pairs = tallied(shards, PAIRS) or count_tally(np.zeros(0, np.int64))
-    kinds = {**kinds, PAIRS: KINDS[PAIRS]}
+    buckets = shards.buckets
+    shards = converse(shards, "counts", lambda docs, _: Tokens(docs).count_messages(docs["shard"][0].as_py(), buckets),
+                      combined(np.add, np.int64, count_tally, own=True), {})
+    nothing = count_tally(np.zeros(0, np.int64))
+    corpus = Corpus(tallied(shards, WORDS) or nothing, tallied(shards, PAIRS) or nothing)
+    kinds = {WORDS: KINDS[WORDS], PAIRS: KINDS[PAIRS]}
     shards = ask(shards, CONTEXTS, lambda docs, known: Tokens(docs).context_question(known, corpus),
                  combined(np.add, np.complex128), kinds)
 

@@ -25,7 +25,7 @@ from emberflow.session import work_path
 
 MESSAGE = "bucket bigint, shard bigint, round string, keys binary, numbers binary"
 REPLY = "shard bigint, round string, bucket bigint, numbers binary, tally array<bigint>"
-SHARD_BYTES = 16 * 1024 * 1024
+SHARD_BYTES = 8 * 1024 * 1024
 MOST_BUCKETS = 100_000  # what Spark allows a stored table
 
 
@@ -77,14 +77,26 @@ def mixed(a: np.ndarray, b: np.ndarray | int = 0) -> np.ndarray:
     return x
 
 
-def distinct(keys: np.ndarray, numbers: np.ndarray, combine: np.ufunc) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys, sorted, with the combined numbers of each."""
-    if not len(keys):
-        return keys, numbers
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    starts = np.nonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[0]
-    return keys[starts], combine.reduceat(numbers[order], starts)
+class Keys:
+    """The distinct values of an array, sorted, with the way back to its elements."""
+
+    def __init__(self, values: np.ndarray):
+        self.order = np.argsort(values)
+        ordered = values[self.order]
+        new = np.ones(len(values), bool)
+        new[1:] = ordered[1:] != ordered[:-1]
+        self.starts = np.nonzero(new)[0]
+        self.distinct = ordered[self.starts]
+        self.number = np.empty(len(values), np.int32)
+        self.number[self.order] = np.cumsum(new) - 1
+
+    def combine(self, numbers: np.ndarray, how: np.ufunc) -> np.ndarray:
+        """The combined numbers of the elements that share each distinct value."""
+        return how.reduceat(numbers[self.order], self.starts, dtype=numbers.dtype) if len(self.starts) else numbers[:0]
+
+    def spread(self, numbers: np.ndarray) -> np.ndarray:
+        """The number of each distinct value, for every element."""
+        return numbers[self.number]
 
 
 def bucket_edges(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -126,21 +138,18 @@ def combined(combine: np.ufunc, kind, tally: Callable[[np.ndarray], list[int]] |
     """Combine the numbers of equal keys of one bucket and answer every shard.
 
     ``tally`` sums up the combined numbers of the bucket's distinct keys; :func:`tallied`
-    adds these over all buckets. With ``own``, answers are doubled, and the first shard
+    adds these over all buckets. With ``own``, answers are doubled, and one shard
     that named a key gets one more: it alone speaks for the key in later rounds.
     """
     def answer(table: pa.Table) -> pa.Table:
         keys = [unpacked(k, np.uint64) for k in table["keys"].to_pylist()]
         numbers = np.concatenate([unpacked(n, kind) for n in table["numbers"].to_pylist()])
-        together = np.concatenate(keys)
-        order = np.argsort(together, kind="stable")
-        ordered = together[order]
-        starts = np.nonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))[0]
-        total = combine.reduceat(numbers[order], starts)
-        numbers[order] = np.repeat(total, np.diff(np.append(starts, len(order))))
+        together = Keys(np.concatenate(keys))
+        total = together.combine(numbers, combine)
+        numbers = together.spread(total)
         if own:
             numbers *= 2
-            numbers[order[starts]] += 1
+            numbers[together.order[together.starts]] += 1
         ends = np.cumsum([len(k) for k in keys])
         parts = [packed(numbers[end - len(k):end]) for k, end in zip(keys, ends)]
         return pa.table({"shard": table["shard"], "round": table["round"], "bucket": table["bucket"],
@@ -158,8 +167,8 @@ def tallied(shards: Shards, name: str) -> list[int]:
 
 def converse(shards: Shards, name: str, speak: Callable[[pa.Table, dict], pa.Table],
              answer: Callable[[pa.Table], pa.Table], kinds: dict[str, np.dtype]) -> Shards:
-    """One round in which shards write their own messages."""
-    replies = written(visit(shards, speak, MESSAGE, kinds).groupBy("bucket").applyInArrow(answer, REPLY), name)
+    """A step in which shards write their own messages, of one round or more."""
+    replies = written(visit(shards, speak, MESSAGE, kinds).groupBy("round", "bucket").applyInArrow(answer, REPLY), name)
     return Shards(shards.docs, shards.buckets, replies if shards.replies is None else shards.replies.union(replies))
 
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
-from emberflow.llm.exchange import Shards, ask, combined, distinct, mixed, shard, visit
+from emberflow.llm.exchange import Keys, Shards, ask, combined, mixed, shard, visit
 from emberflow.llm.windows import covered, inside, sliding_least, widened
 from emberflow.sources.tables import load
 
@@ -40,26 +40,22 @@ class Passages:
 
     def short_question(self) -> tuple[np.ndarray, np.ndarray]:
         """The chosen half-length windows; 2 for one that several documents here share, else 1."""
-        fresh = np.ones(len(self.chosen), bool)
-        fresh[1:] = (self.chosen[1:] != self.chosen[:-1]) | (self.ids[1:] != self.ids[:-1])
-        keys, ids = self.chosen[fresh], self.ids[fresh]
-        keys, ends = distinct(keys, np.stack([ids, -ids], axis=1), np.minimum)
-        return keys, 1 + (ends[:, 0] < -ends[:, 1]).astype(np.uint32)
+        self.short_keys = Keys(self.chosen)
+        shared = self.short_keys.combine(self.ids, np.minimum) < self.short_keys.combine(self.ids, np.maximum)
+        return self.short_keys.distinct, 1 + shared.astype(np.uint32)
 
     def full_question(self, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The full windows around repeated short ones, with the smallest id that has them here."""
-        keys, _ = self.short_question()
-        self.candidates = np.nonzero(seen[np.searchsorted(keys, self.chosen)] > 1)[0] if len(keys) else np.zeros(0, np.int64)
-        return distinct(self.full[self.candidates], self.ids[self.candidates], np.minimum)
+        self.short_question()
+        self.candidates = np.nonzero(self.short_keys.spread(seen) > 1)[0]
+        self.full_keys = Keys(self.full[self.candidates])
+        return self.full_keys.distinct, self.full_keys.combine(self.ids[self.candidates], np.minimum)
 
     def repeated(self, seen: np.ndarray, first: np.ndarray, window: int) -> np.ndarray:
         """Which words lie in a window that a document with a smaller id has too."""
-        keys, _ = self.full_question(seen)
-        size = int(self.lengths.sum())
-        if not len(keys):
-            return np.zeros(size, bool)
-        later = first[np.searchsorted(keys, self.full[self.candidates])] < self.ids[self.candidates]
-        return covered(self.starts[self.candidates[later]], window, size)
+        self.full_question(seen)
+        later = self.full_keys.spread(first) < self.ids[self.candidates]
+        return covered(self.starts[self.candidates[later]], window, int(self.lengths.sum()))
 
 
 def compare_passages(docs: DataFrame, window: int) -> Shards:

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from emberflow.llm.exchange import Shards, ask, combined, converse, distinct, mixed, shard, visit
+from emberflow.llm.exchange import Keys, Shards, ask, combined, converse, mixed, shard, visit
 from emberflow.llm.suffixes import SuffixOrder
 from emberflow.llm.windows import covered, inside, sliding_least
 from emberflow.sources.tables import load
@@ -63,20 +63,21 @@ class Texts:
     def sample_question(self) -> tuple[np.ndarray, np.ndarray]:
         """The distinct samples; 2 for one that several documents here share, else 1."""
         ids = self.ids[self.runs]
-        keys, ends = distinct(mixed(self.chosen[self.runs]) & SAMPLE_BITS, np.stack([ids, -ids], axis=1), np.minimum)
-        return keys, 1 + (ends[:, 0] < -ends[:, 1]).astype(np.uint32)
+        self.samples = mixed(self.chosen[self.runs])
+        self.keys = Keys(self.samples & SAMPLE_BITS)
+        shared = self.keys.combine(ids, np.minimum) < self.keys.combine(ids, np.maximum)
+        return self.keys.distinct, 1 + shared.astype(np.uint32)
 
     def find_pieces(self, seen: np.ndarray) -> None:
         """Cut out the text under each run whose sample repeats, at most ``window`` starts long."""
-        keys, _ = self.sample_question()
-        own = mixed(self.chosen[self.runs])
-        repeat = seen[np.searchsorted(keys, own & SAMPLE_BITS)] > 1 if len(keys) else np.zeros(0, bool)
+        self.sample_question()
+        repeat = self.keys.spread(seen) > 1
         lengths = np.diff(np.append(self.runs, len(self.starts)))[repeat]
         parts = -(-lengths // self.window)
         offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * self.window
         self.first = np.repeat(self.runs[repeat], parts) + offset  # the first window of each piece
         self.count = np.minimum(np.repeat(lengths, parts) - offset, self.window)
-        self.sample = np.repeat(own[repeat], parts)
+        self.sample = np.repeat(self.samples[repeat], parts)
         begin = self.starts[self.first]
         data, more = self.data, self.window - 1
         # Of equal pieces one is sent, for the document with the smallest id.
