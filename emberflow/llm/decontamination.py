@@ -1,6 +1,6 @@
 """Removing benchmark passages from training text.
 
-Each batch of documents is a shard with its own full-text index of words. All phrases of
+Documents are read in shards of a few megabytes, each with its own full-text index of words. All phrases of
 the benchmark are searched in it backwards, and the occurrences give the spans to remove.
 A phrase is a run of ``WINDOW`` words of an item, or the whole of a shorter item. Words
 are compared in lower case (A-Z only) and without punctuation.
@@ -11,7 +11,7 @@ leaves out runs of such words that are shorter than the shortest phrase.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ from emberflow.sources.tables import load
 WINDOW = 10
 #: Benchmarks are searched in blocks of about so many bytes of text, one broadcast each.
 BLOCK_BYTES = 16 * 1024 * 1024
+#: Texts are indexed together up to about so many bytes.
+SHARD_BYTES = 4 * 1024 * 1024
 
 # Digits, letters and all bytes of non-ASCII characters belong to words.
 FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32
@@ -96,6 +98,18 @@ def search_shard(texts: list[bytes | None], phrases: Phrases) -> tuple[list[int]
     return counts, found
 
 
+def shards(texts: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
+    """The texts in order, in lists of about ``SHARD_BYTES``. A text is never split."""
+    shard, size = [], 0
+    for text in texts:
+        shard.append(text)
+        size += len(text or b"")
+        if size >= SHARD_BYTES:
+            yield shard
+            shard, size = [], 0
+    yield shard
+
+
 def find_phrases(spark: SparkSession, text, benchmark: DataFrame, window: int = WINDOW,
                  block_bytes: int = BLOCK_BYTES):
     """A column of (words, found) for the text column ``text``: its number of words and an
@@ -105,8 +119,11 @@ def find_phrases(spark: SparkSession, text, benchmark: DataFrame, window: int =
     def searched(shared):
         @F.arrow_udf("struct<words:bigint,found:array<struct<first:bigint,end:bigint,item:string>>>")
         def search(texts: pa.Array) -> pa.Array:
-            counts, found = search_shard(texts.cast(pa.binary()).to_pylist(), shared.value)
-            rows = [[{"first": a, "end": b, "item": c} for a, b, c in spans] for spans in found]
+            counts, rows = [], []
+            for shard in shards(text.as_py() for text in texts.cast(pa.binary())):
+                words, found = search_shard(shard, shared.value)
+                counts += words
+                rows += [[{"first": a, "end": b, "item": c} for a, b, c in spans] for spans in found]
             return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(rows, kind)], names=["words", "found"])
         return search(text)
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberflow.sources.tables import load
 
@@ -25,18 +25,16 @@ def language_dictionaries(labelled: DataFrame, dictionary_bytes: int = 64 * 1024
                           excerpt_chars: int = 300) -> dict[str, bytes]:
     """Sample text per language from rows (text, lang), at most ``dictionary_bytes`` each.
 
-    The sample takes excerpts in the order of a hash of the text, so it is the same on
-    every run. Repeated texts count once; rows without text or lang are left out. The
-    result is bounded by the number of languages times ``dictionary_bytes``.
+    A hash of the text deals the texts of a language into slots, and each slot gives the
+    excerpt with the smallest hash. So the sample is the same on every run, repeated texts
+    count once, and no task sees more than its share of a common language. Rows without
+    text or lang are left out. The result is bounded by the number of languages.
     """
-    wanted = -(-2 * dictionary_bytes // excerpt_chars)
-    excerpts = (labelled.where("text is not null and lang is not null and length(trim(text)) > 0")
-                .select("lang", F.substring("text", 1, excerpt_chars).alias("excerpt"),
-                        F.xxhash64("text").alias("draw"))
-                .dropDuplicates(["lang", "draw"]))
-    by_draw = Window.partitionBy("lang").orderBy("draw", "excerpt")
-    rows = (excerpts.withColumn("n", F.row_number().over(by_draw)).where(F.col("n") <= wanted)
-            .orderBy("lang", "n").collect())
+    slots = 4 * -(-dictionary_bytes // excerpt_chars)
+    rows = (labelled.where("text is not null and lang is not null and length(trim(text)) > 0")
+            .select("lang", F.substring("text", 1, excerpt_chars).alias("excerpt"), F.xxhash64("text").alias("draw"))
+            .groupBy("lang", F.pmod("draw", F.lit(slots)).alias("slot")).agg(F.min_by("excerpt", "draw").alias("excerpt"))
+            .orderBy("lang", "slot").collect())
     samples: dict[str, bytearray] = {}
     for row in rows:
         sample = samples.setdefault(row["lang"], bytearray())

@@ -69,11 +69,12 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """(id, text_hash, doc_id, fingerprint, component_id) for each row of ``docs`` (doc_id, text).
+    """(id, text_hash, doc_id, fingerprint, root, component_id) for each row of ``docs`` (doc_id, text).
 
     ``component_id`` is the smallest doc_id that links of at most ``max_bits`` differing
     bits reach. Null, empty and blank texts have fingerprint zero and are linked like any
-    other. A group whose rows all lack a doc_id has a null component. The first two
+    other. ``root`` is a fingerprint that names the group, also where rows share a doc_id or
+    lack one; a group whose rows all lack one has a null component. The first two
     columns name the row as :func:`emberflow.llm.rows.with_identity` does.
     """
     marked = written(with_identity(docs.select("doc_id", "text")).select(
@@ -83,7 +84,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         F.col("fingerprint").alias("member"), "smallest", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
-    groups = rooted.join(smallest, "root").select("member", "component_id")
+    groups = rooted.join(smallest, "root").select("member", "root", "component_id")
     return marked.join(groups, F.col("fingerprint") == F.col("member")).drop("member")
 
 
@@ -91,9 +92,7 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     """``docs`` with one row of each group of near duplicates: the one with the smallest doc_id,
     and of repeated rows the first."""
     found = near_duplicates(docs, shingle_words, max_bits)
-    group = F.coalesce("component_id", F.col("fingerprint"))  # rows without ids group by fingerprint
-    kept = (found.groupBy(F.col("component_id").isNull(), group).agg(F.min(F.struct("id", "text_hash")).alias("first"))
-            .select("first.*"))
+    kept = found.groupBy("root").agg(F.min(F.struct("id", "text_hash")).alias("first")).select("first.*")
     once = Window.partitionBy("id", "text_hash").orderBy("id", "text_hash")
     return (with_identity(docs).join(kept, ["id", "text_hash"])
             .withColumn("repeat", F.row_number().over(once)).where("repeat = 1").select("row.*"))
