@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType
 
 from emberflow.llm.fm_index import SEPARATOR, FMIndex
-from emberflow.llm.rows import with_text
+from emberflow.llm.rows import limit_batches, with_text
 from emberflow.sources.tables import load
 
 WINDOW = 10
@@ -114,6 +114,7 @@ def find_phrases(spark: SparkSession, text, benchmark: DataFrame, window: int =
                  block_bytes: int = BLOCK_BYTES):
     """A column of (words, found) for the text column ``text``: its number of words and an
     array of the occurrences (first, end, item) in words. Null texts have no words."""
+    limit_batches(spark)
     kind = pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64()), ("item", pa.string())]))
 
     def searched(shared):

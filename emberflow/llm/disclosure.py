@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StringType
 
-from emberflow.llm.rows import with_identity, with_text, written
+from emberflow.llm.rows import limit_batches, with_identity, with_text, written
 from emberflow.sources.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
@@ -126,6 +126,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     them (start, end, disclosure), both in code points. Null and empty texts have none.
     The first two columns name the row as :func:`emberflow.llm.rows.with_identity` does.
     """
+    limit_batches(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     found = written(with_identity(docs).select("id", "text_hash", "row.doc_id", scanned(F.col("row.text")).alias("scan"))
                     .select("id", "text_hash", "doc_id", "scan.*"), "identifiers")

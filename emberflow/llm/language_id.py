@@ -14,6 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from emberflow.llm.rows import limit_batches
 from emberflow.sources.tables import load
 
 UNDETERMINED = "und"
@@ -68,6 +69,7 @@ def identify(spark: SparkSession, text, dictionaries: dict[str, bytes], min_marg
     margin is below ``min_margin``. Null texts and texts without a letter get ``und``,
     score 0, and are not accepted, and so does everything when no language was learned.
     """
+    limit_batches(spark)
     shared = spark.sparkContext.broadcast(dictionaries)
     primed: dict[str, zstandard.ZstdCompressor] = {}
 

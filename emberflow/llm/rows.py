@@ -2,13 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from emberflow.session import work_path
 
 #: Rows without a doc_id rank after all others.
 NO_ID = 2 ** 63 - 1
 
+#: Texts handed to Python at a time. Spark's default of 10,000 long texts takes much memory.
+TEXTS_AT_ONCE = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Make sure that Python workers get at most ``TEXTS_AT_ONCE`` rows at a time."""
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= TEXTS_AT_ONCE:
+        spark.conf.set(BATCH_SETTING, TEXTS_AT_ONCE)
+
 
 def with_identity(docs: DataFrame) -> DataFrame:
     """(row, id, text_hash): every row packed into one column, safe from name clashes, with

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from emberflow.llm.components import connected_components
-from emberflow.llm.rows import with_identity, written
+from emberflow.llm.rows import limit_batches, with_identity, written
 from emberflow.sources.tables import load
 
 BITS = 64
@@ -77,6 +77,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
     lack one; a group whose rows all lack one has a null component. The first two
     columns name the row as :func:`emberflow.llm.rows.with_identity` does.
     """
+    limit_batches(docs.sparkSession)
     marked = written(with_identity(docs.select("doc_id", "text")).select(
         "id", "text_hash", "row.doc_id", simhash(F.col("row.text"), shingle_words).alias("fingerprint")), "fingerprints")
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
