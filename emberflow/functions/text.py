@@ -25,5 +25,5 @@ def space_tokens(text: Column, lower: bool = True, keep_empty: bool = False) ->
 
 
 def utf8(binary: Column) -> Column:
-    """Bytes as UTF-8 text."""
-    return F.decode(binary, "UTF-8")
+    """Bytes as UTF-8 text; what is not UTF-8 becomes the replacement character."""
+    return F.make_valid_utf8(binary.cast("string"))

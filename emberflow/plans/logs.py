@@ -74,8 +74,9 @@ def error_keyword_counts(lines: DataFrame, keywords: list[str]) -> DataFrame:
               .select(F.lower(F.expr("substr(line, instr(line, '\t') + 1)")).alias("msg")))
     counts = errors.agg(*[F.count_if(F.col("msg").contains(kw.lower())).alias(f"k{i}")
                           for i, kw in enumerate(keywords)])
-    pairs = ", ".join(f"'{kw}', k{i}" for i, kw in enumerate(keywords))
-    return counts.selectExpr(f"stack({len(keywords)}, {pairs}) AS (keyword, error_lines)")
+    pairs = F.array(*[F.struct(F.lit(kw).alias("keyword"), F.col(f"k{i}").alias("error_lines"))
+                      for i, kw in enumerate(keywords)])
+    return counts.select(F.inline(pairs))
 
 
 def log_mining(spark: SparkSession, base_dir: str, keywords: list[str] | None = None) -> DataFrame:

@@ -67,8 +67,9 @@ def sketch_precision(rsd: float) -> int:
 
 
 def approx_distinct_count(col, rsd: float = 0.05):
-    """Mergeable HLL sketch estimate: list and set modes keep small counts exact."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(col, sketch_precision(rsd)))
+    """Mergeable HLL sketch estimate: list and set modes keep small counts exact. The sketch
+    gets hashes, because it would skip empty values."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.when(col.isNotNull(), F.xxhash64(col)), sketch_precision(rsd)))
 
 
 def approx_distinct_by_key(spark: SparkSession, base_dir: str, rsd: float = 0.05) -> DataFrame:
@@ -150,6 +151,19 @@ FROM viewers v FULL OUTER JOIN c ON v.user_id = c.user_id
 """
 
 
+def join_right(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings right-outer-joined with the catalogue: movies without ratings stay."""
+    r = load(spark, base_dir, "movie_ratings")
+    m = load(spark, base_dir, "movies").select("movie_id", "title")
+    return r.join(m, "movie_id", "right").select("movie_id", "title", "user_id", "rating", "rated_at")
+
+
+JOIN_RIGHT_SQL = """
+SELECT m.movie_id, m.title, r.user_id, r.rating, r.rated_at
+FROM movie_ratings r RIGHT JOIN movies m ON r.movie_id = m.movie_id
+"""
+
+
 def join_anti(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings whose user is missing from the viewers table."""
     v = viewers(spark, base_dir).select("user_id")

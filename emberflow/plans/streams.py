@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from emberflow.plans import broker as batch
 from emberflow.session import work_path
 from emberflow.sources import broker
+from emberflow.sources.tables import table_path
 from emberflow.streaming import jobs
 
 
+def stored(base_dir: str, table: str) -> str:
+    """A pattern for the table's files, whether it is one file or a folder of parts."""
+    return f"{table_path(base_dir, table)}*"
+
+
 def _messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return broker.file_messages(spark, base_dir, "broker_messages.parquet")
+    return broker.file_messages(spark, stored(base_dir, "broker_messages"))
 
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -120,7 +126,7 @@ def alert_heartbeat_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def file_stream_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per five-second arrival interval of log files read as a file stream."""
     cp, out = _paths(spark, "log-file-words")
-    return jobs.file_word_count_job(jobs.log_files(spark, base_dir, "log_lines.parquet"), cp, out)
+    return jobs.file_word_count_job(jobs.log_files(spark, stored(base_dir, "log_lines")), cp, out)
 
 
 FILE_STREAM_WORD_COUNT_SQL = r"""

@@ -16,8 +16,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberflow.functions.text import utf8
-
 MESSAGE_SCHEMA = ("key binary, value binary, topic string, partition int, offset bigint, "
                   "timestamp timestamp, timestamp_type int")
 MESSAGE_ID = ["topic", "partition", "offset"]
@@ -54,7 +52,8 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
 
 
 def payload(value: Column) -> Column:
-    return F.try_parse_json(utf8(value))
+    """The parsed JSON of a message; null if it is not JSON or not UTF-8."""
+    return F.try_parse_json(F.try_validate_utf8(value.cast("string")))
 
 
 def _type_of(v: Column, path: str) -> Column:

@@ -120,7 +120,8 @@ def copy_format(df: DataFrame, path: str, fmt: str, codec: str) -> DataFrame:
     writer = df.write.option("compression", codec)
     reader = df.sparkSession.read.schema(df.schema)
     if fmt == "csv":
-        writer = writer.option("header", True).option("nullValue", "").option("emptyValue", '""')
+        writer = (writer.option("header", True).option("nullValue", "").option("emptyValue", '""')
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
         reader = reader.option("header", True).option("nullValue", "").option("emptyValue", "")
     writer.format(fmt).save(path)
     return reader.format(fmt).load(path)

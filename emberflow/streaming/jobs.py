@@ -5,9 +5,10 @@ with Kafka's columns), a checkpoint folder and an output folder, runs what is
 available, and returns the job's current output table. The transforms are plain
 DataFrame code, so the same logic also runs on a batch DataFrame.
 
-Copies of one message share (topic, partition, offset) and broker timestamp; they are
-dropped with a one-hour watermark on the broker timestamp, which bounds the state.
-Event-time windows use a one-hour watermark on ``evt_dt``.
+Copies of one message share (topic, partition, offset). Jobs that write a row per message
+keep no state: they drop copies when the table is read. Jobs that count remember which
+messages they have seen, so a message counts once, however late it comes. Only the
+event-time windows drop rows that are over an hour late, by a watermark on ``evt_dt``.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from emberflow.sources import broker
 from emberflow.streaming.runner import BatchTaggedSink, latest_per_key, read_batches, run_available
 from emberflow.streaming.state import running_count, update_state_by_key
 
-DEDUP_DELAY = "1 hour"
 EVENT_DELAY = "1 hour"
 
 EVENT_SCHEMA = ("topic string, partition int, offset bigint, name string, evt_dt timestamp, "
@@ -31,9 +31,9 @@ QUARANTINE_SCHEMA = broker.MESSAGE_SCHEMA
 
 
 def deduplicated(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
-    """Messages of ``topics``, one per (topic, partition, offset), with bounded state."""
-    m = messages.where(F.col("topic").isin(*topics))
-    return m.withWatermark("timestamp", DEDUP_DELAY).dropDuplicatesWithinWatermark(broker.MESSAGE_ID)
+    """Messages of ``topics``, one per (topic, partition, offset), however late. The state
+    holds the ids of all messages seen."""
+    return messages.where(F.col("topic").isin(*topics)).dropDuplicates(broker.MESSAGE_ID)
 
 
 def decoded_events(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
@@ -65,12 +65,12 @@ def decode_job(messages: DataFrame, checkpoint: str, events_out: str, quarantine
         finally:
             parsed.unpersist()
 
-    run_available(deduplicated(messages, ("heartbeats", "alerts")), sink, checkpoint)
-    return read_batches(spark, events_out, EVENT_SCHEMA).drop("batch_id")
+    run_available(messages.where(F.col("topic").isin("heartbeats", "alerts")), sink, checkpoint)
+    return read_batches(spark, events_out, EVENT_SCHEMA).drop("batch_id").dropDuplicates(broker.MESSAGE_ID)
 
 
 def quarantined(spark: SparkSession, quarantine_out: str) -> DataFrame:
-    return read_batches(spark, quarantine_out, QUARANTINE_SCHEMA).drop("batch_id")
+    return read_batches(spark, quarantine_out, QUARANTINE_SCHEMA).drop("batch_id").dropDuplicates(broker.MESSAGE_ID)
 
 
 def window_counts_job(messages: DataFrame, checkpoint: str, out: str, by_name: bool = True,
@@ -121,13 +121,13 @@ def running_word_state_job(messages: DataFrame, checkpoint: str, out: str) -> Da
 def critical_alerts_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
     """Stateless: valid alerts whose level is 'critical', reshaped as they arrive."""
     spark = messages.sparkSession
-    ev = decoded_events(messages, ("alerts",))
+    ev = broker.decode(messages.where(F.col("topic") == "alerts"))[0]
     kept = ev.where(F.lower(F.trim("level")) == "critical").select(
         "partition", "offset", "name", "evt_dt", "msg",
         ((F.unix_micros("timestamp") - F.unix_micros("evt_dt")) / F.lit(1e6)).alias("delay_seconds"))
     run_available(kept, BatchTaggedSink(out), checkpoint)
     schema = "partition int, offset bigint, name string, evt_dt timestamp, msg string, delay_seconds double"
-    return read_batches(spark, out, schema).drop("batch_id")
+    return read_batches(spark, out, schema).drop("batch_id").dropDuplicates(["partition", "offset"])
 
 
 def name_counts(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -175,7 +175,8 @@ def publish_job(messages: DataFrame, checkpoint: str, brokers: str | None = None
                 topic: str = "heartbeats_clean") -> DataFrame | None:
     """Publish cleaned heartbeats as keyed JSON messages, to Kafka when ``brokers`` is
     given, else to a Parquet folder with the message columns."""
-    ev = decoded_events(messages, ("heartbeats",))
+    to_publish = messages.where(F.col("topic") == "heartbeats")
+    ev = broker.decode(to_publish if out else deduplicated(messages, ("heartbeats",)))[0]
     value = F.to_json(F.struct(F.col("name"), F.col("evt_ms").alias("evt_dt"), F.col("evt_type")))
     msgs = ev.select("partition", "offset", F.col("name").alias("key"), value.alias("value"),
                      F.lit(topic).alias("topic"))
@@ -187,7 +188,7 @@ def publish_job(messages: DataFrame, checkpoint: str, brokers: str | None = None
         return None
     run_available(msgs, BatchTaggedSink(out), checkpoint)
     schema = "partition int, offset bigint, key string, value string, topic string"
-    return read_batches(messages.sparkSession, out, schema).drop("batch_id")
+    return read_batches(messages.sparkSession, out, schema).drop("batch_id").dropDuplicates(["partition", "offset"])
 
 
 def alert_heartbeat_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
@@ -219,11 +220,11 @@ def log_files(spark: SparkSession, directory: str, glob: str | None = None,
     return reader.parquet(directory)
 
 
-def file_word_count_job(lines: DataFrame, checkpoint: str, out: str, late: str = "2 hours") -> DataFrame:
+def file_word_count_job(lines: DataFrame, checkpoint: str, out: str) -> DataFrame:
     """Word counts per five-second interval of arrival time; a late file counts in the
     interval of its own arrival time, not in the batch it is read in."""
     spark = lines.sparkSession
-    w = lines.withWatermark("arrived_at", late).select("arrived_at", F.explode(words(F.col("line"))).alias("word"))
+    w = lines.select("arrived_at", F.explode(words(F.col("line"))).alias("word"))
     counts = (w.groupBy(F.window("arrived_at", "5 seconds").start.alias("batch_start"), "word")
               .agg(F.count(F.lit(1)).alias("n")))
     run_available(counts, BatchTaggedSink(out), checkpoint, "update")

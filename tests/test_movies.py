@@ -15,6 +15,7 @@ CASES = [
     (M.zip_with_index, M.ZIP_WITH_INDEX_SQL),
     (M.lookup_key, M.LOOKUP_KEY_SQL),
     (M.join_full, M.JOIN_FULL_SQL),
+    (M.join_right, M.JOIN_RIGHT_SQL),
     (M.join_anti, M.JOIN_ANTI_SQL),
     (M.cogroup, M.COGROUP_SQL),
     (M.broadcast_lookup, M.BROADCAST_LOOKUP_SQL),
