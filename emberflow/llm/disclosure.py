@@ -109,14 +109,23 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, words: int) -> DataFrame:
     contexts = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("together"))
     pairs = contexts.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.count(F.lit(1)).alias("contexts"))
     around = near.groupBy(F.col("entity").alias("named")).agg(F.count(F.lit(1)).alias("around"))
-    seen = written(pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(around, F.col("entity") == F.col("named")).drop("named"), "pairs")
+    beside = near.groupBy(F.col("term").alias("by")).agg(F.count(F.lit(1)).alias("beside"))
+
+    def disclosure(occurrences):
+        alone = F.log(F.greatest(occurrences, F.col("together")) / F.col("together"))
+        return 1 - alone / F.log(F.greatest(F.lit(words) / F.col("around"), F.lit(2.0)))
+
+    # A word occurs at least as often as it stands beside any entity. That already rules out
+    # the common words, so only the others are counted in the corpus.
+    seen = written(pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(around, F.col("entity") == F.col("named"))
+                   .join(beside, F.col("term") == F.col("by")).where(disclosure(F.col("beside")) >= GENERALISE)
+                   .select("entity", "term", "together", "around"), "pairs")
     counts = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\b\p{L}{3,}\b"), F.lit(0))).alias("word"))
               .join(seen.select(F.col("term").alias("word")).distinct(), "word", "left_semi")
               .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
-    alone = F.greatest(F.coalesce("occurrences", "together"), "together") / F.col("together")
-    disclosure = 1 - F.log(alone) / F.log(F.greatest(F.lit(words) / F.col("around"), F.lit(2.0)))
     return (seen.join(counts, F.col("term") == F.col("word"), "left")
-            .select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= GENERALISE))
+            .select("entity", "term", disclosure(F.coalesce("occurrences", "together")).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALISE))
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
