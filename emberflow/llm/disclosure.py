@@ -116,12 +116,11 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, words: int) -> DataFrame:
         return 1 - alone / F.log(F.greatest(F.lit(words) / F.col("around"), F.lit(2.0)))
 
     # A word occurs at least as often as it stands beside any entity. That already rules out
-    # the common words, so only the others are counted in the corpus.
+    # the pairs with common words.
     seen = written(pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(around, F.col("entity") == F.col("named"))
                    .join(beside, F.col("term") == F.col("by")).where(disclosure(F.col("beside")) >= GENERALISE)
                    .select("entity", "term", "together", "around"), "pairs")
     counts = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\b\p{L}{3,}\b"), F.lit(0))).alias("word"))
-              .join(seen.select(F.col("term").alias("word")).distinct(), "word", "left_semi")
               .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
     return (seen.join(counts, F.col("term") == F.col("word"), "left")
             .select("entity", "term", disclosure(F.coalesce("occurrences", "together")).alias("disclosure"))
