@@ -27,8 +27,10 @@ from emberflow.sources.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Emails and addresses are runs with a group that makes them one. A run without it is passed
+# over in one step: trying each of its characters as a start would take quadratic time.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
+IP = re.compile(r"[0-9]+(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
@@ -51,10 +53,10 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
     its leftmost matches; one that fails its check is dropped and not tried again."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]]
     if DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                  if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+                  if m[1] and all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and passes_luhn(digits):
@@ -70,7 +72,8 @@ def words_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
     for start, _, end in spans:
         before = max(0, start - REACH_CHARS)
         words = [*[(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, before, start)][-REACH:],
-                 *[(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, end, end + REACH_CHARS)][:REACH]]
+                 *[(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, end, end + REACH_CHARS)
+                   if m.end() < end + REACH_CHARS][:REACH]]  # not one that the reach cuts short
         words = [w for w in words if not any(a < w[2] and w[1] < b for a, _, b in spans)]
         context = xxhash.xxh64_intdigest(" ".join(w[0] for w in words)) >> 1
         near += [{"entity": text[start:end].lower(), "term": term, "start": a, "end": b, "context": context}

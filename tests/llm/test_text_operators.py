@@ -96,6 +96,20 @@ def test_identifiers_and_what_reveals_them(spark):
     assert disclosure.sanitise(docs.limit(0)).columns == docs.columns
 
 
+def test_identifiers_match_plain_patterns():
+    email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+    address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+    rng = random.Random(4)
+    for _ in range(20000):
+        text = "".join(rng.choice("a1_.@.@ 20") for _ in range(rng.randrange(25)))  # made-up noise
+        expected = [(m.start(), 0, m.end()) for m in email.finditer(text)]
+        expected += [(m.start(), 1, m.end()) for m in address.finditer(text) if all(int(n) <= 255 for n in m[0].split("."))]
+        assert [s for s in disclosure.find_identifiers(text) if s[1] < 2] == sorted(expected)
+    # Runs that quadratic matching would not get through.
+    long = "a" * 10 ** 6 + " @ " + "1" * 10 ** 6 + " " + "0" * 6000 + "1.2.3.4"
+    assert disclosure.find_identifiers(long) == [(len(long) - 6007, 1, len(long))]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(1)
     made = {"aa": ["kala", "mupo", "tiri", "senka"], "bb": ["strez", "vlok", "grund", "pfalz"], "cc": ["ouai", "eaux", "leux", "oinai"]}
