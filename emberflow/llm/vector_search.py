@@ -30,23 +30,30 @@ class ApproximationFile:
         self.low = vectors.min(axis=0)
         self.width = np.maximum((vectors.max(axis=0) - self.low) / (CELLS - 1), 1e-9)
         self.cells = np.rint((vectors - self.low) / self.width).astype(np.uint8)
+        self.repeats = len(ids) - len(np.unique(ids))
 
-    def search(self, query_id: int, query: np.ndarray, estimates: np.ndarray, k: int) -> list[tuple[int, int]]:
-        """The k best (score, vec_id) for a query, given the scores of the cells' centres."""
+    def search(self, query_id: int, query: np.ndarray, estimates: np.ndarray, k: int,
+               best: list[tuple[int, int]]) -> list[tuple[int, int]]:
+        """The k best (negative score, vec_id) for a query among ``best``, found in earlier
+        files, and this file, given the scores of the cells' centres."""
         slack = np.abs(query) @ self.width * 0.5 + 1e-6 * (1 + np.abs(estimates).max())
-        keep = min(len(estimates), k + 1)  # the query itself may be among them
+        keep = min(len(estimates), k + 1 + self.repeats)  # the query itself may be among them
         floor = np.partition(estimates, -keep)[-keep] - slack
+        if len(best) == k:
+            floor = max(floor, -best[-1][0])
         order = np.nonzero(estimates + slack >= floor)[0]
         order = order[np.argsort(-estimates[order], kind="stable")]
         order = order[self.ids[order] != query_id]
-        best: list[tuple[int, int]] = []
         for start in range(0, len(order), READ_AT_ONCE):
             if len(best) == k and estimates[order[start]] + slack < -best[-1][0]:
                 break  # no vector further on can reach the k-th score
             rows = order[start:start + READ_AT_ONCE]
             scores = self.vectors[rows] @ query
-            best = sorted([*best, *zip((-scores).astype(np.int64).tolist(), self.ids[rows].tolist())])[:k]
-        return [(-score, vec_id) for score, vec_id in best]
+            ranked: dict[int, int] = {}
+            for score, vec_id in sorted([*best, *zip((-scores).astype(np.int64).tolist(), self.ids[rows].tolist())]):
+                ranked.setdefault(vec_id, score)
+            best = [(score, vec_id) for vec_id, score in ranked.items()][:k]
+        return best
 
 
 def by_length(ids: np.ndarray, vectors: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -66,25 +73,27 @@ def by_length(ids: np.ndarray, vectors: list) -> Iterator[tuple[np.ndarray, np.n
 
 
 def search_block(vectors: DataFrame, queries: list, k: int) -> DataFrame:
-    """The k best of each batch of ``vectors`` for every query of a block: query_id, vec_id, score."""
+    """The k best of each partition of ``vectors`` for every query of a block: query_id, vec_id, score."""
     shared = vectors.sparkSession.sparkContext.broadcast(
         {block.shape[1]: (ids, block) for ids, block in by_length(*zip(*queries))} if queries else {})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {length: [[] for _ in ids] for length, (ids, _) in shared.value.items()}
         for batch in batches:
             for ids, stacked in by_length(batch["vec_id"].to_pylist(), batch["embedding"].to_pylist()):
-                if stacked.shape[1] not in shared.value:
+                if stacked.shape[1] not in best:
                     continue
-                file = ApproximationFile(ids, stacked)
+                file, found = ApproximationFile(ids, stacked), best[stacked.shape[1]]
                 query_ids, wanted = shared.value[stacked.shape[1]]
                 centres = file.cells * file.width + file.low
-                found = []
                 for start in range(0, len(wanted), 256):
                     estimates = wanted[start:start + 256] @ centres.T
-                    for query_id, query, row in zip(query_ids[start:start + 256].tolist(), wanted[start:start + 256], estimates):
-                        found += [(query_id, vec_id, score) for score, vec_id in file.search(query_id, query, row, k)]
-                columns = list(zip(*found)) or [(), (), ()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+                    for number, row in enumerate(estimates, start):
+                        found[number] = file.search(query_ids[number], wanted[number], row, k, found[number])
+        for length, (query_ids, _) in shared.value.items():
+            rows = [(query_id, vec_id, -score) for query_id, found in zip(query_ids.tolist(), best[length]) for score, vec_id in found]
+            columns = list(zip(*rows)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
 
     return vectors.select("vec_id", "embedding").mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
 

@@ -56,3 +56,11 @@ def test_nearest_match_all_scores(spark):
         expected += [(query, n + 1, i, -s) for n, (s, i) in enumerate(scores[:5])]
     assert sorted(got) == sorted(expected)
     assert vector_search.nearest(table.limit(0), table).count() == 0
+
+
+def test_repeated_vectors_count_once(spark):
+    rows = [(0, [1.0, 0.0])] + [(1, [1.0, 0.0])] * 9 + [(i, [1.0 - i / 64, 0.5]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    for parts in (1, 4):
+        found = vector_search.nearest(table.repartition(parts), table.where("vec_id = 0"), k=5).orderBy("rank").collect()
+        assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
