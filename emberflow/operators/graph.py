@@ -1,14 +1,15 @@
 """PageRank as an iterated join and aggregate.
 
-Edges are partitioned by source once and checkpointed, so every round joins the
-current ranks with the same co-partitioned edge table; each round's ranks are
-checkpointed too, which cuts the lineage that would otherwise grow by a join and an
+Edges are partitioned by source once and stay in place: they are persisted, which keeps
+their partitioning, so a round shuffles only the ranks. Each round's ranks are
+checkpointed, which cuts the lineage that would otherwise grow by a join and an
 aggregation per round. Contributions to a hub target are combined map-side before
 the shuffle.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ def pagerank(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, p
     spark = pages.sparkSession
     checkpoint_root(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = adjacency_edges(pages, page, links).repartition(n, "src").checkpoint(eager=True)
+    edges = adjacency_edges(pages, page, links).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = pages.select(F.col(page).alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for i in range(rounds):
         contrib = (edges.join(ranks, edges["src"] == ranks["node"])
@@ -42,4 +43,6 @@ def pagerank(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, p
         ranks = contrib.groupBy("node").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
         if checkpoint_every and (i + 1) % checkpoint_every == 0:
             ranks = ranks.checkpoint(eager=True)
+    if checkpoint_every and rounds % checkpoint_every == 0:
+        edges.unpersist()  # the last ranks are stored
     return ranks.select(F.col("node").alias(page), "rank")

@@ -12,7 +12,7 @@ from emberflow.operators.aggregate import with_single_row
 from emberflow.operators.order import top_n_per_key
 from emberflow.operators.sample import stratified_exact, stratified_sample
 from emberflow.session import work_path
-from emberflow.sources.files import write_clustered
+from emberflow.sources.files import read_clustered, write_clustered
 from emberflow.sources.tables import load
 
 DEFAULT_FRACTIONS = {"LARCENY/THEFT": 0.5}
@@ -115,7 +115,7 @@ def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
     src = incidents(spark, base_dir)
     path = work_path(spark, "incidents-by-district")
     write_clustered(src, path, "pddistrict", "pdid")
-    return spark.read.schema(src.schema).parquet(path).select(*src.columns)
+    return read_clustered(spark, path, src.schema, "pddistrict")
 
 
 CLUSTERED_WRITE_SQL = "SELECT * FROM incidents"

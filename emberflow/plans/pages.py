@@ -12,7 +12,7 @@ from emberflow.ml.features import parse_number
 from emberflow.ml.metrics import confusion_summary, hard_label_roc_area, pr_area, roc_curve
 from emberflow.operators.aggregate import with_single_row
 from emberflow.operators.join import broadcast_if_small
-from emberflow.operators.order import dense_index
+from emberflow.operators.order import dense_index, running_sums
 from emberflow.sources.tables import load
 
 # The 22 numeric text fields of a page, in table order.
@@ -66,9 +66,9 @@ class Imputed:
 def impute_of(rows: DataFrame, fields: list[str]) -> Imputed:
     """Fill missing values with the lower median of the valid ones, per feature.
 
-    The medians are exact without putting a feature's values in one task: valid
-    values get a dense index over (feature, value), and each feature's median is the
-    row at its own offset plus ceil(n / 2) - 1, offsets coming from per-feature counts.
+    The medians are exact without putting a feature's values in one task: equal values
+    are counted first, so a very common one is a single row, and the median is the value
+    at which the running count over (feature, value) reaches half of the feature's rows.
     """
     long = rows.select("urlid", F.inline(F.array(*[
         F.struct(F.lit(c).alias("feature"), parse_number(F.col(c)).alias("v")) for c in fields])))
@@ -77,9 +77,11 @@ def impute_of(rows: DataFrame, fields: list[str]) -> Imputed:
                                         F.count_if(F.col("v").isNull()).alias("missing"))
     before = Window.orderBy("feature").rowsBetween(Window.unboundedPreceding, -1)
     offsets = stats.select("feature", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("off"))
-    idx = dense_index(valid.select("feature", "v"), [F.col("feature").asc(), F.col("v").asc()], "_i")
-    target = offsets.select("feature", (F.col("off") + F.ceil(F.col("n") / 2) - 1).alias("_i"))
-    medians = idx.join(F.broadcast(target), ["feature", "_i"]).select("feature", F.col("v").alias("median"))
+    counts = valid.groupBy("feature", "v").agg(F.count(F.lit(1)).alias("c"))
+    running = running_sums(counts, [F.col("feature").asc(), F.col("v").asc()], ["c"])
+    half = offsets.where("n > 0").select("feature", (F.col("off") + F.ceil(F.col("n") / 2)).alias("half"))
+    medians = (running.join(F.broadcast(half), "feature").where("cum_c >= half and cum_c - c < half")
+               .select("feature", F.col("v").alias("median")))
     stats = stats.join(medians, "feature", "left").select("feature", "mean", "median",
                                                           F.col("missing").cast("bigint"))
     filled = long.join(F.broadcast(stats.select("feature", "median")), "feature").select(

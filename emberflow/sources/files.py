@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
@@ -156,14 +157,26 @@ def write_clustered(df: DataFrame, path: str, cluster_by: str, sort_by: str, par
 
     Range partitioning on (cluster, sort) spreads a large cluster over several
     tasks; folder partitioning splits files by value; the sort inside each task is
-    kept by the writer because it already orders by the folder column.
+    kept by the writer because it already orders by the folder column. A folder name
+    can't tell empty text from null, so empty text is written as a mark, which
+    :func:`read_clustered` turns back.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if df.schema[cluster_by].dataType.typeName() == "string":
+        df = df.withColumn(cluster_by, F.when(F.col(cluster_by) == "", EMPTY_MARK).otherwise(F.col(cluster_by)))
     (df.repartitionByRange(n, F.col(cluster_by), F.col(sort_by))
      .sortWithinPartitions(cluster_by, sort_by)
      .write.partitionBy(cluster_by).parquet(path))
 
 
+def read_clustered(spark: SparkSession, path: str, schema: StructType, cluster_by: str) -> DataFrame:
+    """The rows that :func:`write_clustered` wrote, with the columns of ``schema``."""
+    df = spark.read.schema(schema).parquet(path).select(*schema.names)
+    if schema[cluster_by].dataType.typeName() != "string":
+        return df
+    return df.withColumn(cluster_by, F.when(F.col(cluster_by) == EMPTY_MARK, "").otherwise(F.col(cluster_by)))
+
+
 def nest_record(df: DataFrame, key: str, struct_name: str, struct_fields: list[str], keep: list[str]) -> DataFrame:
     """Pack ``struct_fields`` into one struct column beside the key and kept columns."""
     return df.select(key, F.struct(*struct_fields).alias(struct_name), *keep)

@@ -92,3 +92,13 @@ def test_jdbc_round_trip_keeps_rows(spark, sf001):
         back = read_table(spark, url, t.upper())
         back = back.select(*[back[c].cast(src.schema[c].dataType).alias(c) for c in src.columns])
         assert same_multiset(src, back).first().same
+
+
+def test_clustered_files_tell_empty_text_from_null(spark):
+    from emberflow.session import work_path
+    from emberflow.sources.files import read_clustered, write_clustered
+    rows = [(1, ""), (2, None), (3, "a/b=c"), (4, ""), (5, "x")]
+    df = spark.createDataFrame(rows, "id long, district string")
+    path = work_path(spark, "clustered")
+    write_clustered(df, path, "district", "id")
+    assert sorted(tuple(r) for r in read_clustered(spark, path, df.schema, "district").collect()) == rows
