@@ -26,16 +26,23 @@ def adjacency_edges(pages: DataFrame, page: str = "page", links: str = "links")
             .select("src", F.explode("t").alias("dst"), F.size("t").alias("degree")))
 
 
+def edges_by_source(edges: DataFrame) -> DataFrame:
+    """``edges`` partitioned by src and kept that way. They are stored at once: the planner
+    only knows the partitioning of stored rows."""
+    n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = edges.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    placed.count()
+    return placed
+
+
 def pagerank(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, page: str = "page",
              links: str = "links", checkpoint_every: int = 1) -> DataFrame:
     """Unnormalised PageRank: every page row starts at 1.0; each round a page with links
     sends rank / degree to each distinct target; new rank = (1 - d) + d x received.
     Nodes receiving nothing drop out; targets outside the table get a rank and send
     nothing. Returns (page, rank) after ``rounds`` rounds."""
-    spark = pages.sparkSession
-    checkpoint_root(spark)
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = adjacency_edges(pages, page, links).repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_root(pages.sparkSession)
+    edges = edges_by_source(adjacency_edges(pages, page, links))
     ranks = pages.select(F.col(page).alias("node")).distinct().withColumn("rank", F.lit(1.0))
     for i in range(rounds):
         contrib = (edges.join(ranks, edges["src"] == ranks["node"])

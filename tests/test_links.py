@@ -1,6 +1,6 @@
 import pytest
 
-from emberflow.operators.graph import pagerank
+from emberflow.operators.graph import adjacency_edges, edges_by_source, pagerank
 from emberflow.plans import links as L
 from tests.oracle import assert_same
 
@@ -25,3 +25,13 @@ def test_pagerank_golden(spark):
     assert set(got) == set(want)
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-8
+
+
+def test_a_round_shuffles_no_edges(spark):
+    g = spark.createDataFrame([("A", ["B"]), ("B", ["A", "C"])], "page string, links array<string>")
+    edges = edges_by_source(adjacency_edges(g))
+    ranks = g.selectExpr("page as node", "1.0 as rank")
+    planned = edges.join(ranks.hint("merge"), edges["src"] == ranks["node"])._jdf.queryExecution().executedPlan().toString()
+    edges.unpersist()
+    assert "SortMergeJoin" in planned
+    assert "hashpartitioning(src" not in planned.split("InMemoryRelation")[0]
