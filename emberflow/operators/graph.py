@@ -1,6 +1,6 @@
-"""PageRank as an iterated join and aggregate.
+"""PageRank as an iterated join and aggregate, and distances by a search in rounds.
 
-Edges are partitioned by source once and stay in place: they are persisted, which keeps
+For PageRank, edges are partitioned by source once and stay in place: they are persisted, which keeps
 their partitioning, so a round shuffles only the ranks. Each round's ranks are
 checkpointed, which cuts the lineage that would otherwise grow by a join and an
 aggregation per round. Contributions to a hub target are combined map-side before
@@ -13,7 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberflow.session import checkpoint_root
+from emberflow.session import checkpoint_root, work_path
 
 DAMPING = 0.85
 ROUNDS = 10
@@ -53,3 +53,27 @@ def pagerank(pages: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING, p
     if checkpoint_every and rounds % checkpoint_every == 0:
         edges.unpersist()  # the last ranks are stored
     return ranks.select(F.col("node").alias(page), "rank")
+
+
+def steps_to(pages: DataFrame, goals: DataFrame) -> DataFrame:
+    """(node, steps): the fewest links to follow from a page to any of ``goals`` (node).
+    Pages without a path are left out.
+
+    The search goes backwards from the goals. Each round reads the stored edges, moves on from
+    the nodes that the last round reached, and stores the new ones in a folder of their
+    own. It ends when a round reaches nothing new, so paths may be long and run in circles.
+    """
+    spark = pages.sparkSession
+    edges_path, reached_path = work_path(spark, "edges"), work_path(spark, "reached")
+    adjacency_edges(pages).select("src", "dst").where("dst is not null and src != dst").write.parquet(edges_path)
+    edges = spark.read.parquet(edges_path)
+    goals.select("node").distinct().write.parquet(f"{reached_path}/steps=0")
+    steps = 0
+    while True:
+        reached = spark.read.schema("node string, steps int").parquet(reached_path)
+        last = reached.where(F.col("steps") == steps)
+        if last.isEmpty():
+            return reached
+        steps += 1
+        (edges.join(last.select(F.col("node").alias("dst")), "dst").select(F.col("src").alias("node")).distinct()
+         .join(reached.select("node"), "node", "left_anti").write.parquet(f"{reached_path}/steps={steps}"))

@@ -6,14 +6,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import utf8, words
-from emberflow.operators.aggregate import salted_group, side_by_side, spread_panes
+from emberflow.operators.aggregate import salted_group, spread_panes
 from emberflow.operators.join import skew_aware_join
 from emberflow.operators.order import top_n_per_key
 from emberflow.plans.movies import approx_distinct_count
+from emberflow.session import checkpoint_root, work_path
 from emberflow.sources import broker
 from emberflow.sources.tables import load
 
@@ -31,7 +32,7 @@ def unique_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 DISTINCT_MESSAGES_SQL = """(SELECT DISTINCT ON (topic, "partition", "offset") * FROM broker_messages)"""
 
 VALID_EVENTS_SQL = """(
-  SELECT topic, "partition", "offset", "key", "timestamp", j->>'name' AS name,
+  SELECT topic, "partition", "offset", "key", value, "timestamp", j->>'name' AS name,
          to_timestamp(0) + to_milliseconds(CAST(j->>'evt_dt' AS BIGINT)) AS evt_dt,
          lower(trim(j->>'evt_type')) AS evt_type, lower(j->>'level') AS level, j->>'msg' AS msg
   FROM (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j
@@ -122,27 +123,25 @@ class DecodeCounters:
 
 def decode_with_counters(spark: SparkSession, heartbeats: DataFrame, decoded_path: str,
                          late_seconds: int = 60) -> DecodeCounters:
-    """Decode heartbeats in one pass that writes every message once with its validity
-    and lateness flags; the event table and the counters (messages, malformed, late,
-    retried) are both read from that written table, so the input is parsed once."""
+    """Decode heartbeats in one pass that writes every message with its validity, and counts
+    messages, malformed and late ones on the way. Only the retries are grouped afterwards."""
     p = broker.with_payload(heartbeats)
     ev_ms = F.try_variant_get(F.col("_v"), "$.evt_dt", "bigint")
     late = F.coalesce(F.col("valid") & (F.unix_millis("timestamp") - ev_ms > late_seconds * 1000), F.lit(False))
-    (p.select("topic", "partition", "offset", "key", "value", "timestamp", "valid", late.alias("late"),
-              *broker.typed_fields(F.col("_v")))
-     .drop("msg", "evt_ms").write.parquet(decoded_path))
-    d = spark.read.parquet(decoded_path)
-    events = d.where("valid").select("topic", "partition", "offset", "name", "evt_dt", "evt_type", "level")
-    retried = (d.where("valid").groupBy("key", "value").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > 1).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("retried")))
-    totals = d.agg(F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("valid")).alias("malformed"),
-                   F.count_if("late").alias("late"))
-    return DecodeCounters(events, side_by_side(totals, retried))
+    seen = Observation()
+    (p.select("topic", "partition", "offset", "key", "value", "valid", late.alias("late"), *broker.typed_fields(F.col("_v")))
+     .observe(seen, F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("valid")).alias("malformed"),
+              F.count_if("late").alias("late"))
+     .drop("msg", "evt_ms", "late").write.parquet(decoded_path))
+    valid = spark.read.parquet(decoded_path).where("valid")
+    events = valid.select("topic", "partition", "offset", "name", "evt_dt", "evt_type", "level")
+    retried = valid.groupBy("key", "value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    counted = [F.lit(seen.get[name]).cast("bigint").alias(name) for name in ("messages", "malformed", "late")]
+    return DecodeCounters(events, retried.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("retried")).select(*counted, "retried"))
 
 
 def observed_counters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counters of heartbeat decoding: messages, malformed, late and retried."""
-    from emberflow.session import work_path
     hb = broker.distinct_messages(messages(spark, base_dir).where(F.col("topic") == "heartbeats"))
     return decode_with_counters(spark, hb, work_path(spark, "decoded-heartbeats")).counters
 
@@ -342,3 +341,38 @@ SELECT window_start, name, count(*) FILTER (WHERE topic = 'alerts')::BIGINT AS a
        count(*) FILTER (WHERE topic = 'heartbeats')::BIGINT AS beats
 FROM e GROUP BY 1, 2 HAVING count(*) FILTER (WHERE topic = 'alerts') > 0 AND count(*) FILTER (WHERE topic = 'heartbeats') > 0
 """
+
+
+def last_beats(events: DataFrame, slice_seconds: int = 3600) -> DataFrame:
+    """Each alert with its sender's last heartbeat at or before it.
+
+    A sender's events are searched in slices of time, so that a busy one is spread over many
+    tasks. The last heartbeat of all earlier slices comes from one row per slice.
+    """
+    part = F.floor(F.unix_seconds("evt_dt") / slice_seconds)
+    beat = F.when(F.col("topic") == "heartbeats", F.col("evt_dt"))
+    narrow = events.select("topic", "partition", "offset", "name", "evt_dt", "level", part.alias("slice"), beat.alias("beat"))
+    checkpoint_root(events.sparkSession)
+    stored = narrow.checkpoint()  # read twice below, parsed once
+    so_far = Window.partitionBy("name", "slice").orderBy("evt_dt").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    alerts = stored.withColumn("near", F.max("beat").over(so_far)).where("topic = 'alerts'")
+    earlier = Window.partitionBy("name").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = (stored.groupBy("name", "slice").agg(F.max("beat").alias("beat"))
+              .select("name", "slice", F.max("beat").over(earlier).alias("before")))
+    return (alerts.join(before, ["name", "slice"]).withColumn("last_beat", F.coalesce("near", "before"))
+            .select("partition", "offset", "name", "evt_dt", "level", "last_beat",
+                    ((F.unix_micros("evt_dt") - F.unix_micros("last_beat")) / F.lit(1e6)).alias("silence_seconds")))
+
+
+def alert_last_heartbeat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each alert's sender had been silent."""
+    return last_beats(valid_events(spark, base_dir))
+
+
+ALERT_LAST_HEARTBEAT_SQL = """
+WITH v AS (SELECT * FROM """ + VALID_EVENTS_SQL + """),
+h AS (SELECT DISTINCT name, evt_dt AS last_beat FROM v WHERE topic = 'heartbeats')
+SELECT a."partition", a."offset", a.name, a.evt_dt, a.level, h.last_beat,
+       (epoch_us(a.evt_dt) - epoch_us(h.last_beat)) / 1e6 AS silence_seconds
+FROM (SELECT * FROM v WHERE topic = 'alerts') a ASOF LEFT JOIN h ON a.name = h.name AND a.evt_dt >= h.last_beat
+"""

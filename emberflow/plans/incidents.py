@@ -119,3 +119,43 @@ def clustered_write(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 CLUSTERED_WRITE_SQL = "SELECT * FROM incidents"
+
+
+CELLS_PER_DEGREE = 128
+UNKNOWN_PLACE = (-120.5, 90.0)  # what the records hold when the place is not known
+
+
+def hotspots_of(rows: DataFrame) -> DataFrame:
+    """Incidents per grid cell, in the cell and its eight neighbours, and its top category.
+
+    An incident counts once in a cell, however many records and categories it has there.
+    Each cell's count is sent to its neighbours, so no pairs of cells are searched.
+    """
+    place = rows.where(~((F.col("x") == UNKNOWN_PLACE[0]) & (F.col("y") == UNKNOWN_PLACE[1])))
+    found = place.select(F.floor(F.col("x") * CELLS_PER_DEGREE).alias("cell_x"), F.floor(F.col("y") * CELLS_PER_DEGREE).alias("cell_y"),
+                         "incidntnum", "category").distinct()
+    cells = found.groupBy("cell_x", "cell_y").agg(F.count_distinct("incidntnum").alias("incidents"))
+    steps = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+    own = F.when((F.col("step.dx") == 0) & (F.col("step.dy") == 0), F.col("incidents"))
+    around = (cells.withColumn("step", F.explode(steps))
+              .groupBy((F.col("cell_x") + F.col("step.dx")).alias("cell_x"), (F.col("cell_y") + F.col("step.dy")).alias("cell_y"))
+              .agg(F.max(own).alias("incidents"), F.sum("incidents").alias("nearby")).where("incidents is not null"))
+    top = (found.groupBy("cell_x", "cell_y", "category").agg(F.count(F.lit(1)).alias("n"))
+           .groupBy("cell_x", "cell_y").agg(F.min(F.struct(-F.col("n"), "category"))["category"].alias("top_category")))
+    return around.join(top, ["cell_x", "cell_y"]).select("cell_x", "cell_y", "incidents", "nearby", "top_category")
+
+
+def incident_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Map of incidents on a grid of 1/128 degree."""
+    return hotspots_of(incidents(spark, base_dir))
+
+
+INCIDENT_HOTSPOTS_SQL = """
+WITH d AS (SELECT DISTINCT floor(128 * x)::BIGINT AS cx, floor(128 * y)::BIGINT AS cy, incidntnum, category
+           FROM incidents WHERE NOT (x = -120.5 AND y = 90)),
+c AS (SELECT cx, cy, count(DISTINCT incidntnum) AS n FROM d GROUP BY 1, 2),
+s AS (SELECT a.cx, a.cy, sum(b.n) AS nearby FROM c a JOIN c b ON b.cx BETWEEN a.cx - 1 AND a.cx + 1 AND b.cy BETWEEN a.cy - 1 AND a.cy + 1 GROUP BY 1, 2),
+t AS (SELECT cx, cy, category, row_number() OVER (PARTITION BY cx, cy ORDER BY count(*) DESC, category) AS r FROM d GROUP BY 1, 2, 3)
+SELECT c.cx AS cell_x, c.cy AS cell_y, c.n::BIGINT AS incidents, s.nearby::BIGINT AS nearby, t.category AS top_category
+FROM c JOIN s USING (cx, cy) JOIN t USING (cx, cy) WHERE t.r = 1
+"""

@@ -1,4 +1,4 @@
-"""Jobs over page adjacency lists: edge lists and PageRank."""
+"""Jobs over page adjacency lists: edge lists, PageRank and distances to portals."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.operators.graph import pagerank as rank_pages
+from emberflow.operators.graph import steps_to
 from emberflow.sources.tables import load
 
 
@@ -39,3 +40,25 @@ def _pagerank_sql(rounds: int = 10) -> str:
 
 
 PAGERANK_SQL = _pagerank_sql()
+
+
+PORTALS = [f"http://hub{i}.portal.example/" for i in range(4)]
+
+
+def clicks_to_portal(spark: SparkSession, base_dir: str, portals: list[str] | None = None) -> DataFrame:
+    """Fewest clicks from every page to any of the portal pages; null where no path leads there."""
+    pages = page_links(spark, base_dir)
+    goals = spark.createDataFrame([(p,) for p in (PORTALS if portals is None else portals)], "node string")
+    reached = steps_to(pages, goals)
+    return pages.select("page").distinct().join(reached, F.col("page") == F.col("node"), "left").select(
+        "page", F.col("steps").alias("clicks"))
+
+
+CLICKS_TO_PORTAL_SQL = """
+WITH RECURSIVE e AS (SELECT DISTINCT page AS src, unnest(links) AS dst FROM page_links),
+w(node, steps) AS (
+  SELECT unnest(['http://hub0.portal.example/', 'http://hub1.portal.example/', 'http://hub2.portal.example/',
+                 'http://hub3.portal.example/']), 0
+  UNION SELECT e.src, w.steps + 1 FROM w JOIN e ON e.dst = w.node WHERE w.steps < 12)
+SELECT page, min(steps)::INTEGER AS clicks FROM (SELECT DISTINCT page FROM page_links) LEFT JOIN w ON node = page GROUP BY 1
+"""

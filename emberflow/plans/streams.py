@@ -171,3 +171,73 @@ def chat_top_words_stream(spark: SparkSession, base_dir: str, n: int = 10) -> Da
 
 
 RUNNING_WORD_STATE_SQL = RUNNING_WORD_COUNT_SQL
+
+
+def heartbeat_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """When each sender was active: sessions of heartbeats less than five minutes apart."""
+    cp, out = _paths(spark, "heartbeat-sessions")
+    return jobs.sessions_job(_messages(spark, base_dir), cp, out)
+
+
+HEARTBEAT_SESSIONS_SQL = """
+WITH e AS (SELECT name, evt_dt, lag(evt_dt) OVER (PARTITION BY name ORDER BY evt_dt) AS before
+           FROM """ + batch.VALID_EVENTS_SQL + """ WHERE topic = 'heartbeats'),
+s AS (SELECT name, evt_dt, sum(CASE WHEN before IS NULL OR evt_dt - before > INTERVAL 5 MINUTE THEN 1 ELSE 0 END)
+      OVER (PARTITION BY name ORDER BY evt_dt) AS session FROM e)
+SELECT name, min(evt_dt) AS session_start, max(evt_dt) AS session_end,
+       (epoch_us(max(evt_dt)) - epoch_us(min(evt_dt))) / 1e6 AS length_seconds, count(*)::BIGINT AS beats
+FROM s GROUP BY name, session
+"""
+
+
+def alert_escalation(spark: SparkSession, base_dir: str, threshold: int = 1) -> DataFrame:
+    """Senders with more critical alerts in ten minutes than ``threshold``."""
+    cp, out = _paths(spark, "escalations")
+    return jobs.escalations_job(_messages(spark, base_dir), cp, out, threshold)
+
+
+ALERT_ESCALATION_SQL = """
+WITH a AS (SELECT DISTINCT value, name, CAST(floor(epoch_ms(evt_dt) / 60000) AS BIGINT) AS m
+           FROM """ + batch.VALID_EVENTS_SQL + """ WHERE topic = 'alerts' AND trim(level) = 'critical'),
+w AS (SELECT name, unnest(range(m - 9, m + 1)) AS m FROM a)
+SELECT to_timestamp(m * 60) AS window_start, to_timestamp(m * 60 + 600) AS window_end, name, count(*)::BIGINT AS alerts
+FROM w GROUP BY m, name HAVING count(*) > 1
+"""
+
+
+def trending_words(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Chat words whose use rises most from one ten-minute window to the next."""
+    cp, out = _paths(spark, "trending-words")
+    return jobs.trending_words_job(_messages(spark, base_dir), cp, out, k)
+
+
+TRENDING_WORDS_SQL = """
+WITH c AS (SELECT CAST(floor(epoch_us("timestamp") / 300000000) AS BIGINT) AS p, word FROM """ + batch.CHAT_WORDS_SQL + """),
+g AS (SELECT w, word, count(*) AS n FROM (SELECT word, unnest([p - 1, p]) AS w FROM c) GROUP BY 1, 2),
+r AS (SELECT a.w, a.word, a.n, a.n - coalesce(b.n, 0) AS rise FROM g a LEFT JOIN g b ON b.word = a.word AND b.w = a.w - 2),
+t AS (SELECT *, row_number() OVER (PARTITION BY w ORDER BY rise DESC, n DESC, word DESC) AS rank FROM r WHERE rise > 0)
+SELECT to_timestamp(w * 300) AS window_start, to_timestamp(w * 300 + 600) AS window_end, rank::INTEGER AS rank, word,
+       n::BIGINT AS n, rise::BIGINT AS rise FROM t WHERE rank <= 10
+"""
+
+
+def log_error_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of error lines per subsystem and five minutes, from log files as they arrive."""
+    cp, out = _paths(spark, "log-error-rate")
+    return jobs.error_rate_job(jobs.log_files(spark, stored(base_dir, "log_lines")), cp, out)
+
+
+LOG_ERROR_RATE_SQL = """
+WITH l AS (SELECT time_bucket(INTERVAL 5 MINUTE, arrived_at) AS interval_start,
+                  lower(trim(regexp_extract(line, '(?s)^[^\\t]*\\t([^:]*):', 1), ' \t\n\x0b\f\r')) AS subsystem,
+                  contains(line, '\t') AND upper(trim(split_part(line, '\t', 1))) = 'ERROR' AS error
+           FROM log_lines)
+SELECT interval_start, subsystem, count(*)::BIGINT AS lines, count(*) FILTER (WHERE error)::BIGINT AS error_lines,
+       count(*) FILTER (WHERE error) / count(*) AS error_rate FROM l GROUP BY 1, 2
+"""
+
+
+def heartbeat_window_total_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All heartbeats in sliding 60 s / 1 s event-time windows, counted from the stream."""
+    cp, out = _paths(spark, "heartbeat-totals")
+    return jobs.window_counts_job(_messages(spark, base_dir), cp, out, by_name=False)

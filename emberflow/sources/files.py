@@ -187,6 +187,13 @@ def save_partitioned_table(df: DataFrame, table: str, path: str, partition_by: s
     df.write.partitionBy(partition_by).option("path", path).saveAsTable(table)
 
 
+def save_bucketed_table(df: DataFrame, table: str, path: str, bucket_by: str, buckets: int) -> None:
+    """Save ``df`` as a catalogue table at ``path`` in ``buckets`` buckets by ``bucket_by``,
+    one file each. Tables with as many buckets join on that column without a shuffle."""
+    (df.repartition(buckets, bucket_by).write.bucketBy(buckets, bucket_by).sortBy(bucket_by)
+     .option("path", path).saveAsTable(table))
+
+
 def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 

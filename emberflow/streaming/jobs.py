@@ -14,7 +14,7 @@ event-time windows drop rows that are over an hour late, by a watermark on ``evt
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.functions.text import utf8, words
@@ -110,10 +110,16 @@ def running_word_count_job(messages: DataFrame, checkpoint: str, out: str) -> Da
 
 def running_word_state_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
     """Running word totals of the chat topic kept by a user update function
-    (``update_state_by_key``) instead of a built-in aggregate."""
+    (``update_state_by_key``) instead of a built-in aggregate. Words are counted per chunk
+    before they are shuffled, so a common one sends a row per chunk to its state."""
     spark = messages.sparkSession
-    ones = chat_word_stream(messages).select("word", F.lit(1).cast("long").alias("one"))
-    totals = update_state_by_key(ones, "word", "one", running_count, "n long", "string")
+
+    def counted(chunks):
+        for chunk in chunks:
+            yield chunk["word"].value_counts().rename_axis("word").reset_index(name="n")
+
+    partial = chat_word_stream(messages).select("word").mapInPandas(counted, "word string, n bigint")
+    totals = update_state_by_key(partial, "word", "n", running_count, "n long", "string")
     run_available(totals, BatchTaggedSink(out), checkpoint, "update")
     return latest_per_key(read_batches(spark, out, "word string, n bigint"), ["word"])
 
@@ -273,3 +279,88 @@ def chat_top_words_job(messages: DataFrame, checkpoint: str, out: str, n: int =
                          ["batch_start", "word"])
     top = top_n_per_key(cur, ["batch_start"], [F.col("n").desc(), F.col("word").desc()], n, "rank")
     return top.select("batch_start", F.col("rank").cast("int"), "word", "n")
+
+
+SESSION_GAP_S = 300
+
+
+def sessions_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Activity sessions of each heartbeat sender, ended by more than five minutes of silence.
+
+    Events in one five-minute slice always belong to one session. So the stream's state
+    holds only the first and last event and the count of each (sender, slice), and sessions
+    are put together from the slices when the table is read.
+    """
+    spark = messages.sparkSession
+    beats = event_time_events(messages, ("heartbeats",))
+    slices = (beats.groupBy(F.window("evt_dt", f"{SESSION_GAP_S} seconds").start.alias("slice"), "name")
+              .agg(F.min("evt_dt").alias("first"), F.max("evt_dt").alias("last"), F.count(F.lit(1)).alias("beats")))
+    run_available(slices, BatchTaggedSink(out), checkpoint, "update")
+    current = latest_per_key(read_batches(spark, out, "slice timestamp, name string, first timestamp, last timestamp, beats bigint"),
+                             ["slice", "name"])
+    in_order = Window.partitionBy("name").orderBy("slice")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = F.coalesce((silence > SESSION_GAP_S * 1_000_000).cast("int"), F.lit(1))
+    return (current.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+            .groupBy("name", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("beats").alias("beats"))
+            .select("name", "session_start", "session_end",
+                    ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)).alias("length_seconds"),
+                    "beats"))
+
+
+def escalations_job(messages: DataFrame, checkpoint: str, out: str, threshold: int = 1) -> DataFrame:
+    """Senders with more than ``threshold`` critical alerts in ten minutes, for windows that
+    begin every minute. Messages with the same value are one alert. The sink gets a window
+    as soon as it passes the threshold, and again with each further alert."""
+    spark = messages.sparkSession
+    parsed = broker.with_payload(messages.where(F.col("topic") == "alerts")).where("valid")
+    alerts = (parsed.select("value", *broker.typed_fields(F.col("_v"))).where(F.trim("level") == "critical")
+              .withWatermark("evt_dt", EVENT_DELAY).dropDuplicates(["value", "evt_dt"]))
+    counts = (alerts.groupBy(F.window("evt_dt", "10 minutes", "1 minute").alias("w"), "name")
+              .agg(F.count(F.lit(1)).alias("alerts")).where(F.col("alerts") > threshold)
+              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "name", "alerts"))
+    run_available(counts, BatchTaggedSink(out), checkpoint, "update")
+    schema = "window_start timestamp, window_end timestamp, name string, alerts bigint"
+    return latest_per_key(read_batches(spark, out, schema), ["window_start", "window_end", "name"])
+
+
+def trending_words_job(messages: DataFrame, checkpoint: str, out: str, k: int = 10) -> DataFrame:
+    """The ``k`` words of each ten-minute window whose count rose most over the ten minutes
+    before. Windows begin every five minutes.
+
+    The state counts words per five minutes. Each count goes to the two windows that hold it
+    and, as a loss, to the two windows that follow those, so one grouping gives all rises.
+    """
+    from emberflow.operators.order import top_n_per_key
+    spark = messages.sparkSession
+    counts = (chat_word_stream(messages).groupBy(F.window("timestamp", "5 minutes").start.alias("pane"), "word")
+              .agg(F.count(F.lit(1)).alias("n")))
+    run_available(counts, BatchTaggedSink(out), checkpoint, "update")
+    current = latest_per_key(read_batches(spark, out, "pane timestamp, word string, n bigint"), ["pane", "word"])
+    effects = F.array(*[F.struct((F.col("pane") + F.expr(f"interval {5 * step} minutes")).alias("window_start"),
+                                 (F.col("n") * held).alias("n"), (F.col("n") * change).alias("rise"))
+                        for step, held, change in ((-1, 1, 1), (0, 1, 1), (1, 0, -1), (2, 0, -1))])
+    rising = (current.select("word", F.inline(effects)).groupBy("window_start", "word")
+              .agg(F.sum("n").alias("n"), F.sum("rise").alias("rise")).where("rise > 0"))
+    top = top_n_per_key(rising, ["window_start"], [F.desc("rise"), F.desc("n"), F.desc("word")], k, "rank")
+    return top.select("window_start", (F.col("window_start") + F.expr("interval 10 minutes")).alias("window_end"),
+                      F.col("rank").cast("int"), "word", "n", "rise")
+
+
+def log_subsystem(line):
+    """Text between the first tab and the next colon, trimmed and lower-cased; else empty."""
+    return F.lower(F.trim(F.regexp_extract(line, r"(?s)^[^\t]*\t([^:]*):", 1), F.lit(" \t\n\x0b\f\r")))
+
+
+def error_rate_job(lines: DataFrame, checkpoint: str, out: str) -> DataFrame:
+    """Lines and error lines per subsystem and five-minute interval of arrival."""
+    spark = lines.sparkSession
+    is_error = F.coalesce(line_level(F.col("line")) == "ERROR", F.lit(False))
+    counts = (lines.groupBy(F.window("arrived_at", "5 minutes").start.alias("interval_start"),
+                            log_subsystem(F.col("line")).alias("subsystem"))
+              .agg(F.count(F.lit(1)).alias("lines"), F.count_if(is_error).alias("error_lines")))
+    run_available(counts, BatchTaggedSink(out), checkpoint, "update")
+    schema = "interval_start timestamp, subsystem string, lines bigint, error_lines bigint"
+    return latest_per_key(read_batches(spark, out, schema), ["interval_start", "subsystem"]).withColumn(
+        "error_rate", F.col("error_lines") / F.col("lines"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -26,6 +27,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

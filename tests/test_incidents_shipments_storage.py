@@ -3,6 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from emberflow.operators.aggregate import sample_estimates
 from emberflow.plans import incidents as I
 from emberflow.plans import shipments as S
 from emberflow.plans import storage as T
@@ -66,20 +67,22 @@ def test_clustered_files_hold_one_district_sorted(spark, sf001):
         assert "/pddistrict=" in f
 
 
-def test_estimates_cover_truth(spark, sf001):
-    truth = S.shipments(spark, sf001).where(F.col("amount").isNotNull()).agg(
-        F.sum("amount").alias("sum"), F.avg("amount").alias("mean"), F.count("amount").alias("count")).first()
-    covered = 0
-    runs = 20
-    for seed in range(runs):
-        rows = {r.measure: r for r in S.estimate_with_bounds(spark, sf001, seed=seed).collect()}
-        for m in ("sum", "mean", "count"):
-            assert rows[m].low <= rows[m].estimate <= rows[m].high
-        covered += all(rows[m].low <= float(truth[m]) <= rows[m].high for m in ("sum",))
-    assert covered >= 0.8 * runs
-    exact = {r.measure: r for r in S.estimate_with_bounds(spark, sf001, fraction=1.0).collect()}
-    for m in ("sum", "mean", "count"):
-        assert math.isclose(exact[m].low, float(truth[m])) and math.isclose(exact[m].high, float(truth[m]))
+def test_estimates_cover_truth(spark, sf0001):
+    measures = ("sum", "mean", "count")
+    amounts = S.shipments(spark, sf0001).where(F.col("amount").isNotNull()).select("amount").cache()
+    # Made-up values with one that is far from the rest: a sample mostly misses it.
+    lopsided = spark.range(300).selectExpr("if(id = 7, 100000, id % 10) as amount").cache()
+    runs = 40
+    for rows in (amounts, lopsided):
+        truth = rows.agg(F.sum("amount").alias("sum"), F.avg("amount").alias("mean"), F.count("amount").alias("count")).first()
+        covered = dict.fromkeys(measures, 0)
+        for seed in range(runs):
+            for r in sample_estimates(rows, "amount", seed=seed).collect():
+                assert r.low <= r.estimate <= r.high
+                covered[r.measure] += r.low <= float(truth[r.measure]) <= r.high
+        assert min(covered.values()) >= 0.95 * runs
+        for r in sample_estimates(rows, "amount", fraction=1.0).collect():
+            assert r.low == r.estimate == r.high == float(truth[r.measure])
 
 
 def test_jdbc_round_trip_keeps_rows(spark, sf001):
