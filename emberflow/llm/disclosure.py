@@ -8,8 +8,8 @@ share of the entity's own information content,
     1 - log(occurrences of the word / those near the entity) / log(words / words near the entity),
 
 which is 1 for a word that is only seen beside that entity and about 0 for a word that is
-seen everywhere. Near an entity, words above ``REMOVE`` are removed and words above
-``GENERALISE`` are replaced by a general term. Only words seen beside the entity in
+seen everywhere. In all texts, whether they hold the identifier or not, words above ``REMOVE``
+are removed and words above ``GENERALISE`` are replaced by a general term. Only words seen beside the entity in
 ``MIN_CONTEXTS`` different contexts count as evidence, so copies of one text are not.
 """
 
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -41,6 +42,9 @@ REACH_CHARS = 120
 MIN_CONTEXTS = 3
 GENERALISE = 0.8
 REMOVE = 0.95
+#: Words are looked up by a hash in a table of so many slots, whatever the number of terms.
+SLOTS = 1 << 24
+MOST_KNOWN = 1 << 18  # words a Python worker remembers
 
 
 def passes_luhn(digits: str) -> bool:
@@ -67,7 +71,7 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def words_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each identifier, with their places and a hash of all words there."""
+    """The words near each identifier, with a hash of all words there."""
     near = []
     for start, _, end in spans:
         before = max(0, start - REACH_CHARS)
@@ -76,19 +80,17 @@ def words_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
                    if m.end() < end + REACH_CHARS][:REACH]]  # not one that the reach cuts short
         words = [w for w in words if not any(a < w[2] and w[1] < b for a, _, b in spans)]
         context = xxhash.xxh64_intdigest(" ".join(w[0] for w in words)) >> 1
-        near += [{"entity": text[start:end].lower(), "term": term, "start": a, "end": b, "context": context}
-                 for term, a, b in words]
+        near += [{"entity": text[start:end].lower(), "term": term, "context": context} for term, _, _ in words]
     return near
 
 
 def scanned(text):
     """A column of (words, spans, near) for the text column ``text``."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
-    near_word = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("start", pa.int64()),
-                                    ("end", pa.int64()), ("context", pa.int64())]))
+    near_word = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
 
     @F.arrow_udf("struct<words:bigint,spans:array<struct<start:bigint,kind:bigint,end:bigint>>,"
-                 "near:array<struct<entity:string,term:string,start:bigint,end:bigint,context:bigint>>>")
+                 "near:array<struct<entity:string,term:string,context:bigint>>>")
     def scan(texts: pa.Array) -> pa.Array:
         words, spans, near = [], [], []
         for text in texts:
@@ -130,11 +132,43 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, words: int) -> DataFrame:
             .where(F.col("disclosure") >= GENERALISE))
 
 
+def places(text, terms: DataFrame):
+    """A column of the places (term, start, end) in ``text`` of all words that may be among
+    ``terms``: a few others share a slot with one. Words within identifiers are left out."""
+    slot = F.xxhash64("term").bitwiseAND(F.lit(SLOTS - 1)).alias("slot")
+    taken = np.zeros(SLOTS, bool)
+    taken[terms.select(slot).distinct().toArrow()["slot"].to_numpy()] = True
+    shared = terms.sparkSession.sparkContext.broadcast(taken.tobytes())
+    kind = pa.list_(pa.struct([("term", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
+    others: set[str] = set()  # words without a slot
+
+    @F.arrow_udf("array<struct<term:string,start:bigint,end:bigint>>")
+    def find(texts: pa.Array) -> pa.Array:
+        found = []
+        for text in texts:
+            text = text.as_py() or ""
+            new = set(WORD.findall(text)) - others
+            wanted = {w for w in new if shared.value[xxhash.xxh64_intdigest(w.lower(), 42) % SLOTS]}
+            if len(others) > MOST_KNOWN:
+                others.clear()
+            others.update(new - wanted)
+            found.append([])
+            if wanted:
+                hidden = bytearray(len(text))
+                for start, _, end in find_identifiers(text):
+                    hidden[start:end] = b"\1" * (end - start)
+                found[-1] = [{"term": m[0].lower(), "start": m.start(), "end": m.end()} for m in WORD.finditer(text)
+                             if m[0] in wanted and not any(hidden[m.start():m.end()])]
+        return pa.array(found, kind)
+
+    return find(text)
+
+
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """(id, text_hash, doc_id, spans, terms) for each row of ``docs`` (doc_id, text).
 
     ``spans`` are the identifiers (start, kind, end) and ``terms`` the words that reveal
-    them (start, end, disclosure), both in code points. Null and empty texts have none.
+    these or those of other texts (start, end, disclosure), both in code points. Null and empty texts have none.
     The first two columns name the row as :func:`emberflow.llm.rows.with_identity` does.
     """
     limit_batches(docs.sparkSession)
@@ -143,10 +177,10 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
                     .select("id", "text_hash", "doc_id", "scan.*"), "identifiers")
     near = found.select("id", "text_hash", F.explode("near").alias("near")).select("id", "text_hash", "near.*")
     words = found.agg(F.sum("words")).first()[0] or 0
-    revealing = disclosing_terms(docs, near, words).select(F.col("entity").alias("named"), F.col("term").alias("by"), "disclosure")
-    terms = (near.join(revealing, (F.col("entity") == F.col("named")) & (F.col("term") == F.col("by")))
-             .groupBy("id", "text_hash", "start", "end").agg(F.max("disclosure").alias("disclosure"))
-             .groupBy("id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("start", "end", "disclosure"))).alias("terms")))
+    revealing = written(disclosing_terms(docs, near, words).groupBy("term").agg(F.max("disclosure").alias("disclosure")), "terms")
+    terms = (with_identity(docs).select("id", "text_hash", F.explode(places(F.col("row.text"), revealing)).alias("place"))
+             .select("id", "text_hash", "place.*").join(revealing, "term")
+             .groupBy("id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("start", "end", "disclosure"))).alias("terms")))
     return (found.drop("near", "words").join(terms, ["id", "text_hash"], "left")
             .withColumn("terms", F.coalesce("terms", F.array().cast(terms.schema["terms"].dataType))))
 
@@ -170,8 +204,8 @@ def masked(texts: pa.Array, spans: pa.Array, terms: pa.Array) -> pa.Array:
 
 def sanitise(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data masked in its texts. No row goes, and texts without
-    identifiers stay as they are."""
-    marks = (find_disclosures(docs).where(F.size("spans") > 0)
+    identifiers or revealing terms stay as they are."""
+    marks = (find_disclosures(docs).where((F.size("spans") > 0) | (F.size("terms") > 0))
              .dropDuplicates(["id", "text_hash"]).select("id", "text_hash", "spans", "terms"))
     joined = with_identity(docs).join(marks, ["id", "text_hash"], "left")
     text = F.when(F.col("spans").isNotNull(), masked("row.text", "spans", "terms")).otherwise(F.col("row.text"))

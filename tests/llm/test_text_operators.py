@@ -96,6 +96,17 @@ def test_identifiers_and_what_reveals_them(spark):
     assert disclosure.sanitise(docs.limit(0)).columns == docs.columns
 
 
+def test_revealing_terms_go_from_every_text(spark):
+    # Made-up people and addresses.
+    texts = [f"{t} Zephyrine writes to zephyrine@corp.example about {t} today" for t in ("tax", "rent", "cats", "dogs", "sun")]
+    texts[0] += ". Later on that very long and sunny day in the old town by the river Zephyrine left"
+    texts += ["nobody but Zephyrine came"] + [f"today the tax on cats writes about rent number {i} " * 9 for i in range(60)]
+    docs = table(spark, [(i, t, "en", "s", 1, None, None) for i, t in enumerate(texts)])
+    cleaned = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert cleaned[0].startswith("tax [term] writes to [email] about tax today") and cleaned[0].endswith("river [term] left")
+    assert cleaned[5] == "nobody but [term] came" and cleaned[6] == texts[6]
+
+
 def test_identifiers_match_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
