@@ -9,8 +9,11 @@ share of the entity's own information content,
 
 which is 1 for a word that is only seen beside that entity and about 0 for a word that is
 seen everywhere. In all texts, whether they hold the identifier or not, words above ``REMOVE``
-are removed and words above ``GENERALISE`` are replaced by a general term. Only words seen beside the entity in
-``MIN_CONTEXTS`` different contexts count as evidence, so copies of one text are not.
+are removed and words above ``GENERALISE`` are replaced by a general term.
+
+A word seen beside an entity in few texts may be there by chance. The estimate is smoothed as
+if the word were also seen elsewhere, (``SCARCE`` / texts)² times as often as beside the entity.
+Only different texts count for this, so copies of one text are not further evidence.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ WORD = re.compile(r"\b[^\W\d_]{3,}\b")
 
 REACH = 5  # words on either side of an entity that count as near it
 REACH_CHARS = 120
-MIN_CONTEXTS = 3
+SCARCE = 2
 GENERALISE = 0.8
 REMOVE = 0.95
 #: Words are looked up by a hash in a table of so many slots, whatever the number of terms.
@@ -71,7 +74,7 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def words_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each identifier, with a hash of all words there."""
+    """The words near each identifier."""
     near = []
     for start, _, end in spans:
         before = max(0, start - REACH_CHARS)
@@ -79,18 +82,17 @@ def words_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
                  *[(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, end, end + REACH_CHARS)
                    if m.end() < end + REACH_CHARS][:REACH]]  # not one that the reach cuts short
         words = [w for w in words if not any(a < w[2] and w[1] < b for a, _, b in spans)]
-        context = xxhash.xxh64_intdigest(" ".join(w[0] for w in words)) >> 1
-        near += [{"entity": text[start:end].lower(), "term": term, "context": context} for term, _, _ in words]
+        near += [{"entity": text[start:end].lower(), "term": term} for term, _, _ in words]
     return near
 
 
 def scanned(text):
     """A column of (words, spans, near) for the text column ``text``."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
-    near_word = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("context", pa.int64())]))
+    near_word = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
 
     @F.arrow_udf("struct<words:bigint,spans:array<struct<start:bigint,kind:bigint,end:bigint>>,"
-                 "near:array<struct<entity:string,term:string,context:bigint>>>")
+                 "near:array<struct<entity:string,term:string>>>")
     def scan(texts: pa.Array) -> pa.Array:
         words, spans, near = [], [], []
         for text in texts:
@@ -108,23 +110,23 @@ def scanned(text):
 def disclosing_terms(docs: DataFrame, near: DataFrame, words: int) -> DataFrame:
     """(entity, term, disclosure) for the terms that reveal an entity at least ``GENERALISE``.
 
-    ``near`` has a row (entity, term, context) for each word beside an identifier, and
+    ``near`` has a row (text_hash, entity, term) for each word beside an identifier, and
     ``words`` is the size of the corpus. Occurrences are counted over all of ``docs``.
     """
-    contexts = near.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("together"))
-    pairs = contexts.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.count(F.lit(1)).alias("contexts"))
+    texts = near.groupBy("entity", "term", "text_hash").agg(F.count(F.lit(1)).alias("together"))
+    pairs = texts.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.count(F.lit(1)).alias("texts"))
     around = near.groupBy(F.col("entity").alias("named")).agg(F.count(F.lit(1)).alias("around"))
     beside = near.groupBy(F.col("term").alias("by")).agg(F.count(F.lit(1)).alias("beside"))
 
     def disclosure(occurrences):
-        alone = F.log(F.greatest(occurrences, F.col("together")) / F.col("together"))
+        alone = F.log(F.greatest(occurrences, F.col("together")) / F.col("together") + F.pow(SCARCE / F.col("texts"), F.lit(2)))
         return 1 - alone / F.log(F.greatest(F.lit(words) / F.col("around"), F.lit(2.0)))
 
     # A word occurs at least as often as it stands beside any entity. That already rules out
     # the pairs with common words.
-    seen = written(pairs.where(F.col("contexts") >= MIN_CONTEXTS).join(around, F.col("entity") == F.col("named"))
+    seen = written(pairs.join(around, F.col("entity") == F.col("named"))
                    .join(beside, F.col("term") == F.col("by")).where(disclosure(F.col("beside")) >= GENERALISE)
-                   .select("entity", "term", "together", "around"), "pairs")
+                   .select("entity", "term", "together", "texts", "around"), "pairs")
     counts = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\b\p{L}{3,}\b"), F.lit(0))).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
     return (seen.join(counts, F.col("term") == F.col("word"), "left")

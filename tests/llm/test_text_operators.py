@@ -107,6 +107,19 @@ def test_revealing_terms_go_from_every_text(spark):
     assert cleaned[5] == "nobody but [term] came" and cleaned[6] == texts[6]
 
 
+def test_terms_of_fixed_bylines_and_rare_entities(spark):
+    # Made-up people and addresses.
+    filler = "the weather stays mild along the coast and trains run on time "
+    texts = [f"{filler * 3} part {i}. Words by editor Quillon, desk@paper.example, for the paper" for i in range(6)]
+    texts += ["ask Marwenna at once@home.example about the coast", "then Marwenna went home"]
+    texts += [f"the editor asks for words about paper and home at desk {i} {filler * 20}" for i in range(200)]
+    docs = table(spark, [(i, t, "en", "s", 1, None, None) for i, t in enumerate(texts)])
+    cleaned = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert all("editor , [email], for the paper" in cleaned[i] for i in range(6))
+    assert cleaned[6] == "[term] [term] at [email] about the coast" and cleaned[7] == "then [term] went home"
+    assert cleaned[8] == texts[8]
+
+
 def test_identifiers_match_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
