@@ -6,13 +6,15 @@ small collections that can be sorted apart: of the ``SAMPLE``-byte strings withi
 window, the one with the smallest hash names the collection. Equal windows choose alike,
 so they meet, and windows whose sample occurs in one document only are left out. Each
 collection gets the pieces of text around its samples, and its suffix order tells which
-windows are equal.
+windows are equal. A sample that stands in more than ``CROWD`` places would make too large a
+collection: its windows are dealt one by one, by a hash of all their bytes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from emberflow.llm.exchange import Keys, Shards, ask, combined, converse, mixed, shard, visit
@@ -24,6 +26,8 @@ SAMPLES, PIECES = "samples", "pieces"
 KINDS = {SAMPLES: np.dtype(np.uint32), PIECES: np.dtype(np.uint8)}
 SAMPLE = 20
 SAMPLE_BITS = np.uint64(0xFFFFFFFFFF000000)  # samples only sort out candidates, so 40 bits will do
+CROWD = 20_000
+FEW = 16  # places in one document of a shard that are not worth counting
 AT_ONCE = 1 << 18  # bytes hashed in one go, so that the arrays stay in the processor's cache
 
 
@@ -47,9 +51,9 @@ def choose_samples(symbols: np.ndarray, window: int) -> np.ndarray:
 class Texts:
     """The bytes of a shard's documents, and the sample that each window chooses."""
 
-    def __init__(self, docs: pa.Table, window: int):
+    def __init__(self, docs: pa.Table, window: int, crowd: int = CROWD):
         texts = [t or b"" for t in docs["text"].cast(pa.binary()).to_pylist()]
-        self.window = window
+        self.window, self.crowd = window, crowd
         self.lengths = np.array([len(t) for t in texts], np.int64)
         self.data = b"".join(texts)
         self.symbols = np.frombuffer(self.data, np.uint8)
@@ -61,25 +65,33 @@ class Texts:
         self.runs = np.nonzero(new)[0]  # windows in a row with the same sample
 
     def sample_question(self) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct samples; 2 for one that several documents here share, else 1."""
+        """The distinct samples, and in how many places each stands: 1 for a few in one document."""
         ids = self.ids[self.runs]
         self.samples = mixed(self.chosen[self.runs])
         self.keys = Keys(self.samples & SAMPLE_BITS)
         shared = self.keys.combine(ids, np.minimum) < self.keys.combine(ids, np.maximum)
-        return self.keys.distinct, 1 + shared.astype(np.uint32)
+        places = self.keys.combine(np.ones(len(ids), np.uint32), np.add)
+        return self.keys.distinct, np.where(shared | (places > FEW), places, np.uint32(1))
 
     def find_pieces(self, seen: np.ndarray) -> None:
-        """Cut out the text under each run whose sample repeats, at most ``window`` starts long."""
+        """Cut out the text under each run whose sample repeats, at most ``window`` starts long,
+        or one start where the sample is crowded."""
         self.sample_question()
-        repeat = self.keys.spread(seen) > 1
+        seen = self.keys.spread(seen)
+        repeat = seen > 1
+        crowded = seen[repeat] > self.crowd
+        longest = np.where(crowded, 1, self.window)
         lengths = np.diff(np.append(self.runs, len(self.starts)))[repeat]
-        parts = -(-lengths // self.window)
-        offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * self.window
+        parts = -(-lengths // longest)
+        longest = np.repeat(longest, parts)
+        offset = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * longest
         self.first = np.repeat(self.runs[repeat], parts) + offset  # the first window of each piece
-        self.count = np.minimum(np.repeat(lengths, parts) - offset, self.window)
+        self.count = np.minimum(np.repeat(lengths, parts) - offset, longest)
         self.sample = np.repeat(self.samples[repeat], parts)
         begin = self.starts[self.first]
         data, more = self.data, self.window - 1
+        dealt = np.repeat(crowded, parts)
+        self.sample[dealt] = np.array([xxhash.xxh64_intdigest(data[a:a + self.window]) for a in begin[dealt].tolist()], np.uint64)
         # Of equal pieces one is sent, for the document with the smallest id.
         self.pieces: dict[bytes, int] = {}
         self.number = np.empty(len(begin), np.int64)
@@ -105,9 +117,9 @@ class Texts:
         return covered(self.starts[windows[earlier | (known[PIECES][ahead] > 0)]], self.window, len(self.data))
 
 
-def piece_messages(docs: pa.Table, known: dict, window: int, buckets: int) -> pa.Table:
+def piece_messages(docs: pa.Table, known: dict, window: int, crowd: int, buckets: int) -> pa.Table:
     """The pieces of a shard by bucket. Keys hold the samples and numbers the ids, lengths and bytes."""
-    texts = Texts(docs, window)
+    texts = Texts(docs, window, crowd)
     texts.find_pieces(known[SAMPLES])
     pieces = list(texts.pieces)
     samples = texts.sample_of[texts.order]
@@ -173,18 +185,18 @@ def compare_pieces(window: int):
     return answer
 
 
-def compare_texts(docs: DataFrame, window: int) -> Shards:
+def compare_texts(docs: DataFrame, window: int, crowd: int) -> Shards:
     """Both rounds: which samples repeat, then which of the windows around them do."""
     if not SAMPLE <= window <= 125:
         raise ValueError(f"the window must have {SAMPLE} to 125 bytes")
     shards = ask(shard(docs), SAMPLES, lambda docs, _: Texts(docs, window).sample_question(),
                  combined(np.add, KINDS[SAMPLES]), {})
     buckets = shards.buckets
-    return converse(shards, PIECES, lambda docs, known: piece_messages(docs, known, window, buckets),
+    return converse(shards, PIECES, lambda docs, known: piece_messages(docs, known, window, crowd, buckets),
                     compare_pieces(window), {SAMPLES: KINDS[SAMPLES]})
 
 
-def remove_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
+def remove_substrings(docs: DataFrame, window: int = 50, crowd: int = CROWD) -> DataFrame:
     """(doc_id, kept, n_bytes, n_removed, n_spans) for each row of ``docs`` (doc_id, text).
 
     ``kept`` are the bytes of the text that are left, and ``n_spans`` counts the runs that
@@ -193,7 +205,7 @@ def remove_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     and rows without one come after all others.
     """
     def cut(docs: pa.Table, known: dict) -> pa.Table:
-        texts = Texts(docs, window)
+        texts = Texts(docs, window, crowd)
         gone = texts.repeated(known)
         kept, removed, spans = [], [], []
         ends = np.cumsum(texts.lengths)
@@ -206,7 +218,7 @@ def remove_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
                          "n_bytes": pa.array(texts.lengths, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                          "n_spans": pa.array(spans, pa.int64())})
 
-    return visit(compare_texts(docs, window), cut,
+    return visit(compare_texts(docs, window, crowd), cut,
                  "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint", KINDS)
 
 

@@ -1,11 +1,13 @@
 """Repeated words and bytes against a plain search through all windows."""
 
 import re
+from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from emberflow.llm.repeats import remove_repeats
-from emberflow.llm.substrings import remove_substrings
+from emberflow.llm.substrings import Texts, remove_substrings
 from emberflow.llm.suffixes import SuffixOrder
 from tests.llm.corpus import corpus, rank, table
 
@@ -45,6 +47,20 @@ def test_bytes_match_a_plain_search(spark, window):
     assert ordered(got) == ordered((i, bytes(left), gone) for i, left, gone in kept_items(rows, window, str.encode))
 
 
+@pytest.mark.parametrize("crowd", [1, 5])
+def test_crowded_samples_match_a_plain_search(spark, crowd):
+    rows = corpus()
+    got = [(r.doc_id, bytes(r.kept), r.n_removed) for r in remove_substrings(table(spark, rows), 50, crowd).collect()]
+    assert ordered(got) == ordered((i, bytes(left), gone) for i, left, gone in kept_items(rows, 50, str.encode))
+
+
+def test_a_common_phrase_does_not_meet_in_one_collection():
+    texts = [f"{i * 7919:040d} a phrase that every document holds {i * 104729:040d}" for i in range(300)]
+    shard = Texts(pa.table({"id": range(300), "text": texts}), 50, crowd=20)
+    shard.find_pieces(shard.sample_question()[1])
+    assert len(shard.pieces) > 300 and max(Counter(shard.sample_of.tolist()).values()) <= 20
+
+
 @pytest.mark.parametrize("remove", [remove_repeats, remove_substrings])
 def test_empty_table(spark, remove):
     assert remove(table(spark, [])).collect() == []
