@@ -36,9 +36,9 @@ FOLDED = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122
 class Phrases:
     """The distinct phrases of a block of benchmark items, as word numbers."""
 
-    def __init__(self, items: list[tuple[str, bytes]], window: int):
+    def __init__(self, items: list[tuple[str | None, bytes]], window: int):
         self.numbers: dict[bytes, int] = {}
-        self.items: dict[tuple[int, ...], set[str]] = {}
+        self.items: dict[tuple[int, ...], set[str | None]] = {}
         for item_id, text in items:
             words = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in text.translate(FOLDED).split()]
             for start in range(max(1, len(words) - window + 1) if words else 0):
@@ -47,15 +47,15 @@ class Phrases:
         self.symbols = np.zeros((len(self.items), window), np.int64)
         for row, phrase in enumerate(self.items):
             self.symbols[row, window - len(phrase):] = phrase
-        self.items_of = [sorted(found) for found in self.items.values()]
+        self.items_of = [sorted(found, key=lambda item: (item is None, item or "")) for found in self.items.values()]
 
 
 def phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Phrases]:
     """The items (item_id, text) of the benchmark in blocks of bounded size. An item is never
-    split; items without words have no phrases."""
+    split; items without words have no phrases, and those without an item_id stay nameless."""
     block, size = [], 0
     for row in benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("binary")).where(
-            "item_id is not null and text is not null").toLocalIterator():
+            "text is not null").toLocalIterator():
         block.append((row[0], bytes(row[1])))
         size += len(row[1])
         if size >= block_bytes:
@@ -76,7 +76,7 @@ def indexable(symbols: np.ndarray, shortest: int) -> np.ndarray:
     return np.repeat(edges[:, 0] - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
 
 
-def search_shard(texts: list[bytes | None], phrases: Phrases) -> tuple[list[int], list[list[tuple[int, int, str]]]]:
+def search_shard(texts: list[bytes | None], phrases: Phrases) -> tuple[list[int], list[list[tuple[int, int, str | None]]]]:
     """The number of words of each text, and its occurrences as (first word, end word, item)."""
     counts, parts = [], []
     for text in texts:
@@ -84,7 +84,7 @@ def search_shard(texts: list[bytes | None], phrases: Phrases) -> tuple[list[int]
         counts.append(len(words))
         parts.append(np.fromiter((phrases.numbers.get(w, SEPARATOR) for w in words), np.int64, len(words)))
         parts.append(np.zeros(1, np.int64))  # no phrase runs from one text into the next
-    found: list[list[tuple[int, int, str]]] = [[] for _ in texts]
+    found: list[list[tuple[int, int, str | None]]] = [[] for _ in texts]
     symbols = np.concatenate(parts) if parts else np.zeros(0, np.int64)
     kept = indexable(symbols, int(phrases.lengths.min())) if len(phrases.lengths) else []
     if len(kept):
@@ -186,11 +186,12 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 def benchmark_hits(spark: SparkSession, base_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from which items.
 
-    Returns doc_id, n_words, n_hit, n_items, items_sha256 and contaminated.
+    Returns doc_id, n_words, n_hit, n_items, items_sha256 and contaminated. Items without an
+    item_id count for n_hit and contaminated only.
     """
     docs = load(spark, base_dir, "documents").select("doc_id", "text")
     hits = docs.select("doc_id", find_phrases(spark, F.col("text"), load(spark, base_dir, "benchmark")).alias("hits"))
-    items = F.array_sort(F.array_distinct("hits.found.item"))
+    items = F.array_sort(F.array_distinct(F.array_compact("hits.found.item")))
     return (hits.select("doc_id", F.col("hits.words").alias("n_words"), covered_words("hits.found").alias("n_hit"),
                         items.alias("items"))
             .select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),

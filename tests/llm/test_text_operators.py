@@ -65,22 +65,30 @@ def test_benchmark_phrases_match_a_plain_search(spark):
         for item, text in items:
             phrase = split(text)
             size = min(10, len(phrase))
-            for p in range(len(phrase) - size + 1 if size and item is not None else 0):
+            for p in range(len(phrase) - size + 1 if size else 0):
                 for at in range(len(words) - size + 1):
                     if words[at:at + size] == phrase[p:p + size]:
                         hit.update(range(at, at + size))
-                        found.add(str(item))
+                        found.add(str(item) if item else "nameless")
         expected.append((row[0], len(words), len(hit), sorted(found)))
     docs = table(spark, rows)
     for block_bytes in (1, 10 ** 6):
         hits = docs.select("doc_id", decontamination.find_phrases(spark, docs.text, benchmark, block_bytes=block_bytes).alias("h"))
         got = hits.select("doc_id", "h.words", decontamination.covered_words("h.found"), "h.found.item").collect()
-        assert sorted(map(repr, expected)) == sorted(repr((r[0], r[1], r[2], sorted(set(r[3])))) for r in got)
+        assert sorted(map(repr, expected)) == sorted(repr((r[0], r[1], r[2], sorted({i or "nameless" for i in r[3]}))) for r in got)
     cleaned = {r.doc_id: r for r in decontamination.decontaminate(docs, benchmark).where("doc_id = 99").collect()}
     assert cleaned[99].text == "before, . after" and cleaned[99].n_chars == 15
     assert decontamination.decontaminate(docs, benchmark.limit(0)).count() == len(rows)
 
 
+def test_nameless_benchmark_items_count_as_hits(spark, tmp_path):
+    table(spark, [(1, "so the copper lantern fell", "en", "s", 1, None, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = spark.createDataFrame([(None, "copper lantern"), (7, "lantern fell")], "item_id bigint, text string")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    row = decontamination.benchmark_hits(spark, str(tmp_path)).first()
+    assert (row.n_words, row.n_hit, row.n_items, row.contaminated) == (5, 3, 1, True)
+
+
 def test_identifiers_and_what_reveals_them(spark):
     # Made-up people and numbers.
     hint = "Zephyrine writes to zed@corp.example about {} today"
