@@ -31,7 +31,6 @@ TRUSTED = 5
 #: Each context gives unseen words at least this count, even if all its pairs are trusted.
 RESERVED = 0.5
 END, BEGIN = (xxhash.xxh64_intdigest(mark) for mark in (b"\n end", b"\n begin"))  # no word has a blank
-PAIR_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # 48 bits tell the pairs of a bucket apart
 
 
 def is_training(doc_id: int | None) -> bool:
@@ -99,7 +98,7 @@ class Tokens:
         self.training = np.array([is_training(i) for i in docs["doc_id"].to_pylist()], bool)
         self.counted = np.repeat(self.training, self.lengths).astype(np.int64)
         self.word_keys = Keys(mixed(self.words))
-        self.pair_keys = Keys(mixed(self.contexts, self.words) & PAIR_BITS)
+        self.pair_keys = Keys(mixed(self.contexts, self.words))
 
     def count_messages(self, shard_number: int, buckets: int) -> pa.Table:
         """Training counts of all words and pairs."""

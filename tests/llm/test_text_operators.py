@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -173,6 +174,12 @@ def test_mix_reaches_its_weights(spark):
     assert mixing.mix_sources(docs.limit(0), weights).count() == 0
 
 
+def test_pairs_with_nearly_equal_hashes_stay_apart():
+    # The hashes of the first and the last pair of words share their upper 48 bits.
+    tokens = backoff.Tokens(pa.table({"doc_id": [1], "text": ["w2850 w3739 w2641 w1818"]}))
+    assert len(tokens.pair_keys.distinct) == 5
+
+
 def test_scores_match_a_model_in_memory(spark):
     rows = corpus()
     texts = [(r[0], backoff.is_training(r[0]), [*blank_words(r[1]), "\n"]) for r in rows]
