@@ -141,8 +141,11 @@ def decode_with_counters(spark: SparkSession, heartbeats: DataFrame, decoded_pat
 
 
 def observed_counters(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Counters of heartbeat decoding: messages, malformed, late and retried."""
-    hb = broker.distinct_messages(messages(spark, base_dir).where(F.col("topic") == "heartbeats"))
+    """Counters of heartbeat decoding: messages, malformed, late and retried.
+
+    The observed write runs in a session of its own: a session keeps its observations, and
+    with one it can't be serialised, which fitting some models needs."""
+    hb = broker.distinct_messages(messages(spark.newSession(), base_dir).where(F.col("topic") == "heartbeats"))
     return decode_with_counters(spark, hb, work_path(spark, "decoded-heartbeats")).counters
 
 

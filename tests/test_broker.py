@@ -52,3 +52,14 @@ def test_approx_distinct_within_bounds(spark, sf001):
 
 def test_chat_top_words_stream_equals_batch(spark, sf001):
     assert_same(S.chat_top_words_stream(spark, sf001), sf001, B.CHAT_TOP_WORDS_SQL)
+
+
+def test_models_can_be_fitted_after_counting(spark, sf001):
+    from pyspark.ml.classification import LinearSVC, LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    B.observed_counters(spark, sf001).count()
+    rows = spark.range(20).select((F.col("id") % 2).alias("label"),
+                                  array_to_vector(F.array(F.col("id").cast("double"))).alias("features"))
+    for model in (LogisticRegression(maxIter=2), LinearSVC(maxIter=2)):
+        assert model.fit(rows).evaluate(rows).predictions.count() == 20
