@@ -81,14 +81,10 @@ FROM """ + batch.VALID_EVENTS_SQL + """ WHERE topic = 'alerts' AND lower(trim(le
 
 
 def stream_idempotent_sink(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch sender counts tagged by batch id; batch 0 is then replayed, as after a
+    """Sender counts per batch, tagged by batch id. Every batch is written twice, as after a
     failure, and replaces its own output, so the totals do not change."""
     cp, out = _paths(spark, "idempotent-sink")
-    totals, sink = jobs.idempotent_counts_job(_messages(spark, base_dir), cp, out)
-    replay = broker.decode(broker.distinct_messages(
-        batch.messages(spark, base_dir).where(F.col("topic") == "heartbeats")))[0]
-    sink(replay, 0)
-    return jobs.totals_of(spark, out)
+    return jobs.idempotent_counts_job(_messages(spark, base_dir), cp, out, attempts=2)
 
 
 NAME_TOTALS_SQL = """
@@ -241,3 +237,24 @@ def heartbeat_window_total_stream(spark: SparkSession, base_dir: str) -> DataFra
     """All heartbeats in sliding 60 s / 1 s event-time windows, counted from the stream."""
     cp, out = _paths(spark, "heartbeat-totals")
     return jobs.window_counts_job(_messages(spark, base_dir), cp, out, by_name=False)
+
+
+def window_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chat words in 3-second windows that end every 2 seconds, counted from the stream."""
+    cp, out = _paths(spark, "window-words")
+    return jobs.window_word_count_job(_messages(spark, base_dir), cp, out)
+
+
+def alert_recovery(spark: SparkSession, base_dir: str, timeout_s: int = 300) -> DataFrame:
+    """How long after each alert its sender beat again; null where it stayed silent."""
+    cp, out = _paths(spark, "recoveries")
+    return jobs.recoveries_job(_messages(spark, base_dir), _messages(spark, base_dir), cp, out, timeout_s)
+
+
+ALERT_RECOVERY_SQL = """
+WITH v AS (SELECT * FROM """ + batch.VALID_EVENTS_SQL + """),
+h AS (SELECT DISTINCT name, evt_dt AS beat FROM v WHERE topic = 'heartbeats'),
+m AS (SELECT a."partition", a."offset", a.name, a.evt_dt, CASE WHEN h.beat <= a.evt_dt + INTERVAL 5 MINUTE THEN h.beat END AS first_beat
+      FROM (SELECT * FROM v WHERE topic = 'alerts') a ASOF LEFT JOIN h ON a.name = h.name AND a.evt_dt < h.beat)
+SELECT *, (epoch_us(first_beat) - epoch_us(evt_dt)) / 1e6 AS recovery_seconds FROM m
+"""

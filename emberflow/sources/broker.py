@@ -69,8 +69,11 @@ def is_valid_payload(v: Column) -> Column:
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
-    """Messages with ``_v`` (parsed payload) and ``valid``."""
-    parsed = messages.withColumn("_v", payload(F.col("value")))
+    """Messages with ``_v`` (parsed payload) and ``valid``.
+
+    The payload is exploded from a list of one: filters on it then stay behind the parsing,
+    where they would otherwise repeat it."""
+    parsed = messages.select("*", F.explode(F.array(payload(F.col("value")))).alias("_v"))
     return parsed.withColumn("valid", is_valid_payload(F.col("_v")))
 
 

@@ -7,7 +7,7 @@ DataFrame code, so the same logic also runs on a batch DataFrame.
 
 Copies of one message share (topic, partition, offset). Jobs that write a row per message
 keep no state: they drop copies when the table is read. Jobs that count remember which
-messages they have seen, so a message counts once, however late it comes. Only the
+messages they have seen, in one bit each, so a message counts once, however late it comes. Only the
 event-time windows drop rows that are over an hour late, by a watermark on ``evt_dt``.
 """
 
@@ -16,29 +16,26 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from emberflow.functions.text import utf8, words
 from emberflow.operators.aggregate import spread_panes
 from emberflow.sources import broker
 from emberflow.streaming.runner import BatchTaggedSink, latest_per_key, read_batches, run_available
-from emberflow.streaming.state import running_count, update_state_by_key
+from emberflow.streaming.state import first_seen, next_after, running_count, sliding_counts, update_state_by_key
 
 EVENT_DELAY = "1 hour"
+#: How far messages may be out of order by the broker's time, where a job relies on that.
+BROKER_DELAY = "1 hour"
 
 EVENT_SCHEMA = ("topic string, partition int, offset bigint, name string, evt_dt timestamp, "
                 "evt_type string, level string")
 QUARANTINE_SCHEMA = broker.MESSAGE_SCHEMA
 
 
-def deduplicated(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
-    """Messages of ``topics``, one per (topic, partition, offset), however late. The state
-    holds the ids of all messages seen."""
-    return messages.where(F.col("topic").isin(*topics)).dropDuplicates(broker.MESSAGE_ID)
-
-
-def decoded_events(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
-    """Valid, decoded events of ``topics`` (a stateless step after the dedupe)."""
-    return broker.decode(deduplicated(messages, topics))[0]
+def decoded_events(messages: DataFrame, topics: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """``columns`` of the valid, decoded events of ``topics``, one per message."""
+    return first_seen(broker.decode(messages.where(F.col("topic").isin(*topics)))[0], columns)
 
 
 def event_time_events(messages: DataFrame, topics: tuple[str, ...]) -> DataFrame:
@@ -95,9 +92,30 @@ def window_counts_job(messages: DataFrame, checkpoint: str, out: str, by_name: b
     return spread_panes(current, "pane_start", keys, "beats", length_s, slide_s, "beats")
 
 
+def chat_texts(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("topic") == "chat").select(*broker.MESSAGE_ID, "timestamp", utf8(F.col("value")).alias("text"))
+
+
 def chat_word_stream(messages: DataFrame) -> DataFrame:
-    lines = deduplicated(messages, ("chat",))
-    return lines.select("timestamp", F.explode(words(utf8(F.col("value")))).alias("word"))
+    lines = first_seen(chat_texts(messages), ["timestamp", "text"])
+    return lines.select("timestamp", F.explode(words(F.col("text"))).alias("word"))
+
+
+def ordered_chat_words(messages: DataFrame) -> DataFrame:
+    """As :func:`chat_word_stream`, for jobs with a keyed state of their own, beside which Spark
+    allows no other. Messages are remembered, and may be late, for ``BROKER_DELAY``."""
+    lines = chat_texts(messages).withWatermark("timestamp", BROKER_DELAY).dropDuplicatesWithinWatermark(broker.MESSAGE_ID)
+    return lines.select("timestamp", F.explode(words(F.col("text"))).alias("word"))
+
+
+def window_word_count_job(messages: DataFrame, checkpoint: str, out: str, length: int = 3, slide: int = 2) -> DataFrame:
+    """Word counts of the chat topic in windows of ``length`` seconds that end every ``slide`` seconds."""
+    counts = ordered_chat_words(messages).select("word", F.col("timestamp").alias("time"),
+                                                 F.unix_seconds("timestamp").alias("second"), F.lit(1).alias("n"))
+    run_available(sliding_counts(counts, "word", length, slide), BatchTaggedSink(out), checkpoint, "update")
+    current = latest_per_key(read_batches(messages.sparkSession, out, "word string, window_end bigint, n bigint"), ["word", "window_end"])
+    return current.select(F.timestamp_seconds(F.col("window_end") - length).alias("window_start"),
+                          F.timestamp_seconds("window_end").alias("window_end"), "word", "n")
 
 
 def running_word_count_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
@@ -118,7 +136,7 @@ def running_word_state_job(messages: DataFrame, checkpoint: str, out: str) -> Da
         for chunk in chunks:
             yield chunk["word"].value_counts().rename_axis("word").reset_index(name="n")
 
-    partial = chat_word_stream(messages).select("word").mapInPandas(counted, "word string, n bigint")
+    partial = ordered_chat_words(messages).select("word").mapInPandas(counted, "word string, n bigint")
     totals = update_state_by_key(partial, "word", "n", running_count, "n long", "string")
     run_available(totals, BatchTaggedSink(out), checkpoint, "update")
     return latest_per_key(read_batches(spark, out, "word string, n bigint"), ["word"])
@@ -140,13 +158,19 @@ def name_counts(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.groupBy("name").agg(F.count(F.lit(1)).alias("beats"))
 
 
-def idempotent_counts_job(messages: DataFrame, checkpoint: str, out: str) -> tuple[DataFrame, BatchTaggedSink]:
-    """Per batch, events per sender tagged with the batch id; a replayed batch overwrites
-    its own folder. Returns the total per sender and the sink (to replay a batch)."""
-    spark = messages.sparkSession
+def idempotent_counts_job(messages: DataFrame, checkpoint: str, out: str, attempts: int = 1) -> DataFrame:
+    """Total events per sender, from counts per batch that are tagged with the batch id. Every
+    batch is written ``attempts`` times, as after failures; each replaces its own output."""
     sink = BatchTaggedSink(out, name_counts)
-    run_available(decoded_events(messages, ("heartbeats",)), sink, checkpoint)
-    return totals_of(spark, out), sink
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        for _ in range(attempts):
+            sink(kept, batch_id)
+        kept.unpersist()
+
+    run_available(decoded_events(messages, ("heartbeats",), ["name"]), write, checkpoint)
+    return totals_of(messages.sparkSession, out)
 
 
 def totals_of(spark: SparkSession, out: str) -> DataFrame:
@@ -158,7 +182,7 @@ def running_name_counts_job(messages: DataFrame, checkpoint: str, out: str) -> D
     """Running heartbeat counts per sender; a restart with the same checkpoint resumes
     with its state and offsets, so no input is lost or counted twice."""
     spark = messages.sparkSession
-    counts = decoded_events(messages, ("heartbeats",)).groupBy("name").agg(F.count(F.lit(1)).alias("beats"))
+    counts = decoded_events(messages, ("heartbeats",), ["name"]).groupBy("name").agg(F.count(F.lit(1)).alias("beats"))
     run_available(counts, BatchTaggedSink(out), checkpoint, "update")
     return latest_per_key(read_batches(spark, out, "name string, beats bigint"), ["name"])
 
@@ -172,7 +196,7 @@ def batch_sql_counts_job(messages: DataFrame, checkpoint: str, out: str, sql_of)
         # The batch is passed as a query argument: its view lives only for this query.
         return batch.sparkSession.sql(sql_of("{batch}"), batch=batch)
 
-    run_available(decoded_events(messages, ("heartbeats",)), BatchTaggedSink(out, per_batch), checkpoint)
+    run_available(decoded_events(messages, ("heartbeats",), ["timestamp", "name"]), BatchTaggedSink(out, per_batch), checkpoint)
     b = read_batches(spark, out, "batch_start timestamp, name string, events bigint")
     return b.groupBy("batch_start", "name").agg(F.sum("events").cast("bigint").alias("events"))
 
@@ -181,8 +205,8 @@ def publish_job(messages: DataFrame, checkpoint: str, brokers: str | None = None
                 topic: str = "heartbeats_clean") -> DataFrame | None:
     """Publish cleaned heartbeats as keyed JSON messages, to Kafka when ``brokers`` is
     given, else to a Parquet folder with the message columns."""
-    to_publish = messages.where(F.col("topic") == "heartbeats")
-    ev = broker.decode(to_publish if out else deduplicated(messages, ("heartbeats",)))[0]
+    events = broker.decode(messages.where(F.col("topic") == "heartbeats"))[0]
+    ev = events if out else first_seen(events, ["partition", "offset", "name", "evt_ms", "evt_type"])
     value = F.to_json(F.struct(F.col("name"), F.col("evt_ms").alias("evt_dt"), F.col("evt_type")))
     msgs = ev.select("partition", "offset", F.col("name").alias("key"), value.alias("value"),
                      F.lit(topic).alias("topic"))
@@ -212,6 +236,29 @@ def alert_heartbeat_job(messages: DataFrame, checkpoint: str, out: str) -> DataF
     return cur.where((F.col("alerts") > 0) & (F.col("beats") > 0))
 
 
+def recoveries_job(alerts: DataFrame, heartbeats: DataFrame, checkpoint: str, out: str, timeout_s: int = 300) -> DataFrame:
+    """Each alert with its sender's first heartbeat after it, within ``timeout_s`` seconds, and the
+    time in between. ``alerts`` and ``heartbeats`` are two streams of messages.
+
+    Matches are found across batches, whichever side comes first. Rows count as late by the
+    broker's time, so one event dated far ahead drops no others. What is over an hour late may miss its match.
+    """
+    spark = alerts.sparkSession
+    events, beats = (broker.decode(stream.where(F.col("topic") == topic))[0]
+                     for stream, topic in ((alerts, "alerts"), (heartbeats, "heartbeats")))
+    run_available(events.select("partition", "offset", "name", "evt_dt"), BatchTaggedSink(f"{out}/alerts"), f"{checkpoint}/alerts")
+    sides = [side.select("name", F.col("evt_ms").alias("at"), F.lit(is_left).alias("is_left"), F.col("timestamp").alias("arrived"))
+             for side, is_left in ((events, True), (beats, False))]
+    matches = next_after(sides[0].union(sides[1]).withWatermark("arrived", BROKER_DELAY), "name", timeout_s * 1000, 3_600_000)
+    run_available(matches, BatchTaggedSink(f"{out}/matches"), f"{checkpoint}/matches", "update")
+    first = (read_batches(spark, f"{out}/matches", "name string, at bigint, next bigint").groupBy("name", F.timestamp_millis("at").alias("evt_dt"))
+             .agg(F.timestamp_millis(F.min("next")).alias("first_beat")))
+    kept = read_batches(spark, f"{out}/alerts", "partition int, offset bigint, name string, evt_dt timestamp")
+    return (kept.drop("batch_id").dropDuplicates(["partition", "offset"]).join(first, ["name", "evt_dt"], "left")
+            .select("partition", "offset", "name", "evt_dt", "first_beat",
+                    ((F.unix_micros("first_beat") - F.unix_micros("evt_dt")) / F.lit(1e6)).alias("recovery_seconds")))
+
+
 LOG_SCHEMA = "file_name string, line_no bigint, arrived_at timestamp, line string"
 
 
@@ -257,13 +304,14 @@ def backfill_job(lines: DataFrame, checkpoint: str, out: str) -> DataFrame:
     return b.groupBy("file_name", "level").agg(F.sum("lines").cast("bigint").alias("lines"))
 
 
-def socket_word_counts(spark: SparkSession, host: str, port: int, checkpoint: str, out: str) -> None:
-    """Word counts of each three-second batch of lines from a text socket (no state)."""
+def socket_word_counts(spark: SparkSession, host: str, port: int, checkpoint: str, out: str) -> StreamingQuery:
+    """Word counts of each three-second batch of lines from a text socket (no state). Returns the
+    running query, for the caller to stop."""
     lines = spark.readStream.format("socket").option("host", host).option("port", port).load()
     counted = lines.select(F.explode(words(F.col("value"))).alias("word"))
-    (counted.writeStream.option("checkpointLocation", checkpoint)
-     .foreachBatch(BatchTaggedSink(out, lambda b, i: b.groupBy("word").agg(F.count(F.lit(1)).alias("n"))))
-     .trigger(processingTime="3 seconds").start())
+    return (counted.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(BatchTaggedSink(out, lambda b, i: b.groupBy("word").agg(F.count(F.lit(1)).alias("n"))))
+            .trigger(processingTime="3 seconds").start())
 
 
 def chat_top_words_job(messages: DataFrame, checkpoint: str, out: str, n: int = 10) -> DataFrame:

@@ -29,6 +29,8 @@ CASES = [
     (S.alert_heartbeat_join, B.ALERT_HEARTBEAT_JOIN_SQL),
     (S.file_stream_word_count, S.FILE_STREAM_WORD_COUNT_SQL),
     (S.stream_socket_words, S.STREAM_SOCKET_WORDS_SQL),
+    (S.window_word_count, B.WINDOW_WORD_COUNT_SQL),
+    (S.alert_recovery, S.ALERT_RECOVERY_SQL),
 ]
 
 

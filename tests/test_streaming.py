@@ -116,3 +116,62 @@ def test_user_state_survives_restart_and_forgets_keys(spark):
     assert run() == {"a": 3, "b": 3, "c": 1}
     spark.createDataFrame([("b", 1)], "k string, v long").write.parquet(f"{root}/in/3")
     assert run() == {"a": 3, "b": 1, "c": 1}
+
+
+def test_copies_count_once_and_take_a_bit_each(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    chat = [("chat", 0, i, None, f"Hello w{i % 3}", T0 + i) for i in range(3000)]
+    _write_batches(spark, f"{root}/in", [chat[:1000], chat[500:2000], chat, chat[:10]])
+    stream = broker.file_messages(spark, f"{root}/in/*", max_files_per_trigger=1)
+    got = {r.word: r.n for r in jobs.running_word_count_job(stream, f"{root}/cp", f"{root}/out").collect()}
+    assert got == {"hello": 3000, "w0": 1000, "w1": 1000, "w2": 1000}
+    state = [spark.read.format("statestore").option("operatorId", i).load(f"{root}/cp").count() for i in (0, 1)]
+    assert sorted(state) == [1, 4]  # one bitmap, four words
+
+
+def test_sliding_words_across_batches(spark):
+    from emberflow.plans.broker import window_word_count_of
+    from emberflow.functions.text import utf8
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("chat", 0, i, None, f"a b{i % 2} a", T0 + i * 370) for i in range(60)]
+    rows += [("chat", 1, i, None, "late a", T0 + i * 900) for i in range(9)]
+    batches = [rows[:20], rows[15:50], rows[60:], rows[50:60] + rows[:3]]
+    _write_batches(spark, f"{root}/in", batches)
+    stream = broker.file_messages(spark, f"{root}/in/*", max_files_per_trigger=1)
+    got = jobs.window_word_count_job(stream, f"{root}/cp", f"{root}/out")
+    want = window_word_count_of(_messages(spark, rows).select("timestamp", utf8(F.col("value")).alias("text")))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def _alert(name, evt_ms):
+    return '{"name":"%s","evt_dt":%d,"level":"critical","msg":"made up"}' % (name, evt_ms)
+
+
+def test_recoveries_match_across_batches_and_restarts(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    minute = 60_000
+    alert = lambda offset, name, at, ms: ("alerts", 0, offset, name, _alert(name, T0 + at), T0 + ms)
+    beat = lambda offset, name, at, ms: ("heartbeats", 0, offset, name, _hb(name, T0 + at), T0 + ms)
+    first = [[alert(0, "s", 1000, 1000), beat(0, "s", 1000, 1001)],       # an equal time is no recovery
+             [beat(1, "s", 90_000, 90_000), beat(2, "t", 5 * minute, 5 * minute)],
+             [beat(3, "s", 2000, 95_000), alert(1, "t", 0, 5 * minute)]]  # late, on either side
+    second = [[alert(2, "s", 95_000, 6 * minute), beat(4, "s", 95_000 + 5 * minute + 1, 8 * minute)],  # past the timeout
+              [beat(5, "u", 4 * 24 * 60 * minute, 9 * minute)],           # dated far ahead: holds up nobody
+              [alert(3, "u", 9 * minute, 10 * minute)], [beat(6, "u", 10 * minute, 10 * minute), alert(3, "u", 9 * minute, 10 * minute)]]
+    far = [[beat(7, "v", 600 * minute, 600 * minute)], [beat(8, "v", 601 * minute, 601 * minute)], [beat(9, "v", 602 * minute, 602 * minute)]]
+
+    def run():
+        streams = [broker.file_messages(spark, f"{root}/in*/*", max_files_per_trigger=1) for _ in range(2)]
+        rows = jobs.recoveries_job(*streams, f"{root}/cp", f"{root}/out").collect()
+        assert len({r.offset for r in rows}) == len(rows)
+        return {r.offset: r.recovery_seconds for r in rows}
+
+    _write_batches(spark, f"{root}/in", first)
+    assert run() == {0: 1.0, 1: 300.0}
+    _write_batches(spark, f"{root}/in2", second)
+    assert run() == {0: 1.0, 1: 300.0, 2: None, 3: 60.0}
+    _write_batches(spark, f"{root}/in3", far)
+    run()
+    state = spark.read.format("statestore").load(f"{root}/cp/matches").select("key.*")
+    assert {r.name for r in state.collect()} == {"u", "v"}  # only what lies ahead or has just passed
