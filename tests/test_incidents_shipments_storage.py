@@ -85,6 +85,37 @@ def test_estimates_cover_truth(spark, sf0001):
             assert r.low == r.estimate == r.high == float(truth[r.measure])
 
 
+def test_estimates_from_few_files(spark):
+    import random
+    import tempfile
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from emberflow.operators.aggregate import file_sample_estimates
+
+    root, rng = tempfile.mkdtemp(prefix="run-", dir="/tmp"), random.Random(1)
+    files, values = [f"{root}/part-{i:03d}.parquet" for i in range(300)], []
+    for i, name in enumerate(files):  # sorted by amount, as a clustered table is
+        part = [None, *(i + rng.randint(0, 50) for _ in range(rng.randint(0, 40)))]
+        values += part[1:]
+        pq.write_table(pa.table({"amount": pa.array(part, pa.int32())}), name)
+    truth = {"sum": sum(values), "mean": sum(values) / len(values), "count": len(values)}
+    covered = dict.fromkeys(truth, 0)
+    for seed in range(40):
+        for r in file_sample_estimates(spark, files, "amount", seed=seed).collect():
+            covered[r.measure] += r.low <= truth[r.measure] <= r.high
+            assert r.high - r.low < truth[r.measure]
+    assert min(covered.values()) >= 38
+    for r in file_sample_estimates(spark, files, "amount", fraction=1.0).collect():
+        assert abs(r.low - truth[r.measure]) < 1e-6 > abs(r.high - truth[r.measure])
+    # What the sample leaves out is not read: those files may as well be broken.
+    for name in set(files) - set(random.Random(7).sample(files, 30)):
+        with open(name, "w") as file:
+            file.write("no table")
+    assert file_sample_estimates(spark, files, "amount").count() == 3
+    assert file_sample_estimates(spark, files[:200], "amount") is None
+
+
 def test_jdbc_round_trip_keeps_rows(spark, sf001):
     from emberflow.sources.files import same_multiset
     from emberflow.sources.jdbc import embedded_derby_url, read_table, write_table
