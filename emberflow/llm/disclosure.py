@@ -13,17 +13,21 @@ are removed and words above ``GENERALISE`` are replaced by a general term.
 
 A word seen beside an entity in few texts may be there by chance. The estimate is smoothed as
 if the word were also seen elsewhere, (``SCARCE`` / texts)² times as often as beside the entity.
-Only different texts count for this, so copies of one text are not further evidence.
+Only different texts count for this, so copies of one text are not further evidence. In a large
+corpus, many entities have some rare word beside them. One text is therefore only evidence
+against a word that no other text holds, or where hardly any text is made of words so rare.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StringType
 
 from emberflow.llm.rows import limit_batches, with_identity, with_text, written
@@ -43,6 +47,7 @@ WORD = re.compile(r"\b[^\W\d_]{3,}\b")
 REACH = 5  # words on either side of an entity that count as near it
 REACH_CHARS = 120
 SCARCE = 2
+CHANCE = 0.01  # words that rare are expected beside one entity in so many, or fewer
 GENERALISE = 0.8
 REMOVE = 0.95
 #: Words are looked up by a hash in a table of so many slots, whatever the number of terms.
@@ -74,25 +79,29 @@ def find_identifiers(text: str) -> list[tuple[int, int, int]]:
 
 
 def words_near(text: str, spans: list[tuple[int, int, int]]) -> list[dict]:
-    """The words near each identifier."""
-    near = []
+    """The words near each identifier. ``first`` is 1 where the text has such a pair for the first
+    time, else 0."""
+    near, pairs = [], set()
     for start, _, end in spans:
         before = max(0, start - REACH_CHARS)
         words = [*[(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, before, start)][-REACH:],
                  *[(m[0].lower(), m.start(), m.end()) for m in WORD.finditer(text, end, end + REACH_CHARS)
                    if m.end() < end + REACH_CHARS][:REACH]]  # not one that the reach cuts short
         words = [w for w in words if not any(a < w[2] and w[1] < b for a, _, b in spans)]
-        near += [{"entity": text[start:end].lower(), "term": term} for term, _, _ in words]
+        entity = text[start:end].lower()
+        for term, _, _ in words:
+            near.append({"entity": entity, "term": term, "first": int((entity, term) not in pairs)})
+            pairs.add((entity, term))
     return near
 
 
 def scanned(text):
     """A column of (words, spans, near) for the text column ``text``."""
     span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int64()), ("end", pa.int64())]))
-    near_word = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string())]))
+    near_word = pa.list_(pa.struct([("entity", pa.string()), ("term", pa.string()), ("first", pa.int64())]))
 
     @F.arrow_udf("struct<words:bigint,spans:array<struct<start:bigint,kind:bigint,end:bigint>>,"
-                 "near:array<struct<entity:string,term:string>>>")
+                 "near:array<struct<entity:string,term:string,first:bigint>>>")
     def scan(texts: pa.Array) -> pa.Array:
         words, spans, near = [], [], []
         for text in texts:
@@ -107,14 +116,44 @@ def scanned(text):
     return scan(text)
 
 
+def count_words(docs: DataFrame) -> DataFrame:
+    """(word, occurrences, holders) for each word in ``docs`` (text): how often it stands outside
+    identifiers, and in how many rows."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: Counter[str] = Counter()
+        holders: Counter[str] = Counter()
+
+        def result() -> pa.RecordBatch:
+            words = [pa.array([w.lower() for w in total], pa.string()), pa.array(total.values(), pa.int64()),
+                     pa.array([holders[w] for w in total], pa.int64())]
+            return pa.RecordBatch.from_arrays(words, names=["word", "occurrences", "holders"])
+
+        for batch in batches:
+            for text in batch["text"]:
+                text = text.as_py() or ""
+                for start, _, end in find_identifiers(text):
+                    text = text[:start] + "_" * (end - start) + text[end:]
+                words = WORD.findall(text)
+                total.update(words)
+                holders.update(set(words))
+            if len(total) > MOST_KNOWN:
+                yield result()
+                total.clear()
+                holders.clear()
+        yield result()
+
+    counts = docs.select("text").mapInArrow(counted, "word string, occurrences bigint, holders bigint")
+    return counts.groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.sum("holders").alias("holders"))
+
+
 def disclosing_terms(docs: DataFrame, near: DataFrame, words: int) -> DataFrame:
     """(entity, term, disclosure) for the terms that reveal an entity at least ``GENERALISE``.
 
-    ``near`` has a row (text_hash, entity, term) for each word beside an identifier, and
+    ``near`` has a row (text_hash, entity, term, first) for each word beside an identifier, and
     ``words`` is the size of the corpus. Occurrences are counted over all of ``docs``.
     """
-    texts = near.groupBy("entity", "term", "text_hash").agg(F.count(F.lit(1)).alias("together"))
-    pairs = texts.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.count(F.lit(1)).alias("texts"))
+    texts = near.groupBy("entity", "term", "text_hash").agg(F.count(F.lit(1)).alias("together"), F.sum("first").alias("rows"))
+    pairs = texts.groupBy("entity", "term").agg(F.sum("together").alias("together"), F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("texts"))
     around = near.groupBy(F.col("entity").alias("named")).agg(F.count(F.lit(1)).alias("around"))
     beside = near.groupBy(F.col("term").alias("by")).agg(F.count(F.lit(1)).alias("beside"))
 
@@ -126,11 +165,14 @@ def disclosing_terms(docs: DataFrame, near: DataFrame, words: int) -> DataFrame:
     # the pairs with common words.
     seen = written(pairs.join(around, F.col("entity") == F.col("named"))
                    .join(beside, F.col("term") == F.col("by")).where(disclosure(F.col("beside")) >= GENERALISE)
-                   .select("entity", "term", "together", "texts", "around"), "pairs")
-    counts = (docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\b\p{L}{3,}\b"), F.lit(0))).alias("word"))
-              .groupBy("word").agg(F.count(F.lit(1)).alias("occurrences")))
-    return (seen.join(counts, F.col("term") == F.col("word"), "left")
-            .select("entity", "term", disclosure(F.coalesce("occurrences", "together")).alias("disclosure"))
+                   .select("entity", "term", "together", "rows", "texts", "around"), "pairs")
+    counts = written(count_words(docs), "words").withColumn("rarity", F.ceil(F.log2("occurrences")))
+    # At most 64 rows: how much of the corpus is made of words as rare, by powers of two.
+    share = (counts.groupBy("rarity").agg(F.sum("occurrences").alias("held"))
+             .select("rarity", (F.sum("held").over(Window.orderBy("rarity")) / words).alias("share")))
+    by_chance = (F.col("texts") == 1) & (F.col("holders") > F.col("rows")) & (F.col("around") * F.col("share") > CHANCE)
+    return (seen.join(counts, F.col("term") == F.col("word")).join(F.broadcast(share), "rarity").where(~by_chance)
+            .select("entity", "term", disclosure(F.col("occurrences")).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE))
 
 

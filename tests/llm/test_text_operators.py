@@ -129,6 +129,23 @@ def test_terms_of_fixed_bylines_and_rare_entities(spark):
     assert cleaned[8] == texts[8]
 
 
+def test_ordinary_words_beside_identifiers_stay(spark):
+    # Made-up addresses. Hindi words carry marks that are no letters.
+    rng = random.Random(2)
+    common = "में किताबें सुनाई देती हैं"
+    texts = [f"{common} {i}" for i in range(300)] + [f"{common} a@corp.example"]
+    # One rare word in eight, as in any large corpus, and one address beside some of them.
+    rare = ["".join(rng.choice("bcdfglmnprst") + rng.choice("aeiou") for _ in range(4)) for _ in range(1500)]
+    prose = [" ".join(rng.choice(rare) if rng.random() < 0.13 else sentence(rng, 1).strip("0123456789") for _ in range(60)) for _ in range(300)]
+    held = [f"{text} mail x{i % 10}@corp.example or Zorbane{'abcdefghij'[i % 10]} {prose[i + 20]}"
+            for i, text in enumerate(prose[:20])]
+    docs = table(spark, [(i, t, "en", "s", 1, None, None) for i, t in enumerate(texts + prose[40:] + held)])
+    before = {r.doc_id: r.text for r in docs.collect()}
+    after = {r.doc_id: r.text for r in disclosure.sanitise(docs).collect()}
+    assert [i for i in after if "@" not in before[i] and after[i] != before[i]] == []
+    assert not any("@" in text or "Zorbane" in text for text in after.values())
+
+
 def test_identifiers_match_plain_patterns():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
