@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberflow.plans.movies import movies, ratings, viewers
+from emberflow.plans.movies import CLEAN_TITLES_SQL, PARSE_RELEASE_YEAR_SQL, clean_title_expr, latest_ratings, movies, ratings, title_year_expr, viewers
 from emberflow.session import work_path
 from emberflow.sources.files import save_bucketed_table
 
@@ -103,3 +103,39 @@ SELECT v.user_id, coalesce(a.n, 0)::BIGINT AS ratings, coalesce(a.movies, 0)::BI
        a.last AS last_rated_at
 FROM viewers v LEFT JOIN a USING (user_id)
 """
+
+
+def merged_catalogue(catalogue: DataFrame) -> DataFrame:
+    """(movie_id, merged_id, clean_title) for each entry of ``catalogue``: entries with the same
+    clean title and year are one movie, under the smallest of their ids."""
+    title = clean_title_expr(F.col("title"))
+    own = F.when(title == "", F.col("movie_id"))  # an entry without a title stands alone
+    same = Window.partitionBy(F.lower(title), title_year_expr(F.col("title")), own)
+    return catalogue.select("movie_id", F.min("movie_id").over(same).alias("merged_id"), title.alias("clean_title"))
+
+
+def catalogue_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Movies merged from the catalogue's repeated entries, with the ratings of all their ids.
+
+    The table from every id to its merged one is saved first, for other jobs to use. A user who
+    rated several entries of a movie counts once, with the latest rating."""
+    table = f"merged_movies_{uuid.uuid4().hex[:8]}"
+    merged_catalogue(movies(spark, base_dir)).write.option("path", work_path(spark, "merged-movies")).saveAsTable(table)
+    merged = spark.table(table)
+    rated = ratings(spark, base_dir).join(merged, "movie_id").select("user_id", F.col("merged_id").alias("movie_id"), "rating", "rated_at")
+    received = latest_ratings(rated).groupBy("movie_id").agg(F.count(F.lit(1)).alias("ratings"), F.avg("rating").alias("mean_rating"))
+    entries = merged.groupBy(F.col("merged_id").alias("movie_id")).agg(F.sort_array(F.collect_list("movie_id")).alias("movie_ids"),
+                                                                       F.min_by("clean_title", "movie_id").alias("title"))
+    return entries.join(received, "movie_id", "left").select("movie_id", "movie_ids", "title", F.coalesce("ratings", F.lit(0)).alias("ratings"), "mean_rating")
+
+
+CATALOGUE_MERGE_SQL = """
+WITH c AS (SELECT movie_id, clean_title, title_year FROM (""" + CLEAN_TITLES_SQL + """) JOIN (""" + PARSE_RELEASE_YEAR_SQL + """) USING (movie_id)),
+m AS (SELECT *, min(movie_id) OVER (PARTITION BY lower(clean_title), title_year, CASE WHEN clean_title = '' THEN movie_id END) AS merged FROM c),
+l AS (SELECT merged, user_id, arg_max(rating, (rated_at, rating)) AS rating FROM movie_ratings JOIN m USING (movie_id)
+      WHERE rating IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT merged, count(*) AS n, avg(rating) AS mean FROM l GROUP BY 1)
+SELECT merged AS movie_id, list(movie_id ORDER BY movie_id) AS movie_ids, arg_min(clean_title, movie_id) AS title,
+       coalesce(any_value(n), 0)::BIGINT AS ratings, any_value(mean) AS mean_rating
+FROM m LEFT JOIN r USING (merged) GROUP BY merged
+"""

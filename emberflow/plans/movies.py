@@ -357,14 +357,18 @@ SELECT movie_id, clean_title, CAST(length(clean_title) AS INTEGER) AS title_leng
 """
 
 
+def title_year_expr(title):
+    """The year in brackets at the end of a title, else null."""
+    year = F.regexp_extract(F.trim(title), r"\((\d{4})\)$", 1)
+    return F.when(year != "", year.cast("int"))
+
+
 def parse_release_year(spark: SparkSession, base_dir: str, ref_year: int = 2026) -> DataFrame:
     """Release year from the date text (null on failure), year in the title, and age."""
     tail = F.right(F.trim(F.col("release_date")), F.lit(4))
     year = F.when(tail.rlike(r"^\d{4}$"), tail.cast("int"))
-    title_year = F.regexp_extract(F.trim(F.col("title")), r"\((\d{4})\)$", 1)
     return movies(spark, base_dir).select(
-        "movie_id", year.alias("release_year"),
-        F.when(title_year != "", title_year.cast("int")).alias("title_year"),
+        "movie_id", year.alias("release_year"), title_year_expr(F.col("title")).alias("title_year"),
         (F.lit(ref_year) - year).alias("age"))
 
 

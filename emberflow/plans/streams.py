@@ -8,7 +8,7 @@ the job's output table. The Kafka entry points take brokers, topics and paths.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emberflow.plans import broker as batch
@@ -258,3 +258,44 @@ m AS (SELECT a."partition", a."offset", a.name, a.evt_dt, CASE WHEN h.beat <= a.
       FROM (SELECT * FROM v WHERE topic = 'alerts') a ASOF LEFT JOIN h ON a.name = h.name AND a.evt_dt < h.beat)
 SELECT *, (epoch_us(first_beat) - epoch_us(evt_dt)) / 1e6 AS recovery_seconds FROM m
 """
+
+
+HOUR_MS = 3_600_000
+
+
+def online_per_hour(sessions: DataFrame) -> DataFrame:
+    """Peak and mean number of senders online in each hour, from their sessions.
+
+    Sessions are cut at the hours. Within an hour, those that begin and end at the same
+    millisecond are added up first, so an hour never holds more rows than it has milliseconds.
+    """
+    start, end = F.unix_millis("session_start"), F.unix_millis("session_end")
+    hours = F.explode(F.sequence(F.floor(start / HOUR_MS), F.floor(end / HOUR_MS)))
+    parts = (sessions.select(start.alias("start"), end.alias("end"), hours.alias("hour"))
+             .select("hour", F.greatest("start", F.col("hour") * HOUR_MS).alias("start"), F.least("end", (F.col("hour") + 1) * HOUR_MS).alias("end")))
+    # A sender is still online at the instant of its last beat, so it goes a millisecond later.
+    changes = F.inline(F.array(F.struct(F.col("start").alias("at"), F.lit(1).alias("change"), (F.col("end") - F.col("start")).alias("online_ms")),
+                               F.struct((F.col("end") + 1).alias("at"), F.lit(-1).alias("change"), F.lit(0).cast("long").alias("online_ms"))))
+    instants = parts.select("hour", changes).groupBy("hour", "at").agg(F.sum("change").alias("change"), F.sum("online_ms").alias("online_ms"))
+    online = F.sum("change").over(Window.partitionBy("hour").orderBy("at"))
+    peak = F.max(F.struct("online", (-F.col("at")).alias("earlier")))
+    return (instants.withColumn("online", online).groupBy("hour").agg(peak.alias("peak"), F.sum("online_ms").alias("online_ms"))
+            .select(F.timestamp_millis(F.col("hour") * HOUR_MS).alias("hour_start"), F.col("peak.online").alias("peak"),
+                    F.timestamp_millis(-F.col("peak.earlier")).alias("peak_at"), (F.col("online_ms") / HOUR_MS).alias("mean_online")))
+
+
+def online_senders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many senders are online at once in each hour: the peak, its first instant, and the mean."""
+    beats = batch.valid_events(spark, base_dir, ("heartbeats",))
+    return online_per_hour(jobs.sessions_of(jobs.beat_slices(beats)))
+
+
+ONLINE_SENDERS_SQL = """
+WITH s AS (SELECT epoch_ms(session_start) AS a, epoch_ms(session_end) AS b FROM (""" + HEARTBEAT_SESSIONS_SQL + """)),
+h AS (SELECT h, greatest(a, h * 3600000) AS a, b FROM (SELECT *, unnest(range(a // 3600000, b // 3600000 + 1)) AS h FROM s)),
+n AS (SELECT x.h, x.a, count(*) AS n FROM (SELECT DISTINCT h, a FROM h) x JOIN h y ON y.h = x.h AND x.a BETWEEN y.a AND y.b GROUP BY 1, 2),
+m AS (SELECT h, sum(least(b, (h + 1) * 3600000) - a) / 3600000 AS mean_online FROM h GROUP BY h)
+SELECT to_timestamp(h * 3600) AS hour_start, max(n)::BIGINT AS peak,
+       to_timestamp(0) + to_milliseconds(arg_max(a, (n, -a))) AS peak_at, any_value(mean_online) AS mean_online
+FROM n JOIN m USING (h) GROUP BY h
+"""

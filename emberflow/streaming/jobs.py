@@ -332,6 +332,25 @@ def chat_top_words_job(messages: DataFrame, checkpoint: str, out: str, n: int =
 SESSION_GAP_S = 300
 
 
+def beat_slices(beats: DataFrame) -> DataFrame:
+    """First and last event and count of each (five-minute slice, sender) in ``beats``."""
+    return (beats.groupBy(F.window("evt_dt", f"{SESSION_GAP_S} seconds").start.alias("slice"), "name")
+            .agg(F.min("evt_dt").alias("first"), F.max("evt_dt").alias("last"), F.count(F.lit(1)).alias("beats")))
+
+
+def sessions_of(current: DataFrame) -> DataFrame:
+    """Sessions put together from the slices of :func:`beat_slices`."""
+    in_order = Window.partitionBy("name").orderBy("slice")
+    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
+    starts = F.coalesce((silence > SESSION_GAP_S * 1_000_000).cast("int"), F.lit(1))
+    return (current.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
+            .groupBy("name", "session")
+            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("beats").alias("beats"))
+            .select("name", "session_start", "session_end",
+                    ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)).alias("length_seconds"),
+                    "beats"))
+
+
 def sessions_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
     """Activity sessions of each heartbeat sender, ended by more than five minutes of silence.
 
@@ -341,20 +360,11 @@ def sessions_job(messages: DataFrame, checkpoint: str, out: str) -> DataFrame:
     """
     spark = messages.sparkSession
     beats = event_time_events(messages, ("heartbeats",))
-    slices = (beats.groupBy(F.window("evt_dt", f"{SESSION_GAP_S} seconds").start.alias("slice"), "name")
-              .agg(F.min("evt_dt").alias("first"), F.max("evt_dt").alias("last"), F.count(F.lit(1)).alias("beats")))
+    slices = beat_slices(beats)
     run_available(slices, BatchTaggedSink(out), checkpoint, "update")
     current = latest_per_key(read_batches(spark, out, "slice timestamp, name string, first timestamp, last timestamp, beats bigint"),
                              ["slice", "name"])
-    in_order = Window.partitionBy("name").orderBy("slice")
-    silence = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    starts = F.coalesce((silence > SESSION_GAP_S * 1_000_000).cast("int"), F.lit(1))
-    return (current.withColumn("starts", starts).withColumn("session", F.sum("starts").over(in_order))
-            .groupBy("name", "session")
-            .agg(F.min("first").alias("session_start"), F.max("last").alias("session_end"), F.sum("beats").alias("beats"))
-            .select("name", "session_start", "session_end",
-                    ((F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(1e6)).alias("length_seconds"),
-                    "beats"))
+    return sessions_of(current)
 
 
 def escalations_job(messages: DataFrame, checkpoint: str, out: str, threshold: int = 1) -> DataFrame:

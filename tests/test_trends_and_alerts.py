@@ -19,7 +19,8 @@ CASES = [(audience.rating_drift, audience.RATING_DRIFT_SQL), (audience.rating_co
          (broker.alert_last_heartbeat, broker.ALERT_LAST_HEARTBEAT_SQL), (streams.heartbeat_sessions, streams.HEARTBEAT_SESSIONS_SQL),
          (streams.alert_escalation, streams.ALERT_ESCALATION_SQL), (streams.trending_words, streams.TRENDING_WORDS_SQL),
          (streams.log_error_rate, streams.LOG_ERROR_RATE_SQL),
-         (streams.heartbeat_window_total_stream, broker.HEARTBEAT_WINDOW_TOTAL_SQL)]
+         (streams.heartbeat_window_total_stream, broker.HEARTBEAT_WINDOW_TOTAL_SQL),
+         (streams.online_senders, streams.ONLINE_SENDERS_SQL), (audience.catalogue_merge, audience.CATALOGUE_MERGE_SQL)]
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -81,3 +82,18 @@ def test_buckets_do_not_change_the_profile(spark, sf0001):
     first, second = (audience.viewer_activity(spark, sf0001, n) for n in (3, 5))
     assert first.exceptAll(second).isEmpty() and first.count() == second.count()
     assert "hashpartitioning(user_id" not in first._jdf.queryExecution().executedPlan().toString()
+
+
+def test_online_senders_at_the_edges_of_hours(spark):
+    at = lambda seconds: datetime.datetime.fromtimestamp(7200 + seconds, datetime.timezone.utc)
+    sessions = [(at(0), at(3600)), (at(60), at(60)), (at(60), at(120)), (at(120), at(180)), (at(-30), at(10))]
+    online_rows = streams.online_per_hour(spark.createDataFrame(sessions, "session_start timestamp, session_end timestamp")).collect()
+    found = {r.hour_start.timestamp(): (r.peak, r.peak_at.timestamp() - 7200, round(r.mean_online * 3600)) for r in online_rows}
+    assert found == {3600: (1, -30, 30), 7200: (3, 60, 3730), 10800: (1, 3600, 0)}
+
+
+def test_merges_entries_of_one_movie(spark):
+    # Made-up catalogue entries.
+    titles = ['"Alien" (1979)', "alien  (1979) ", "Alien (1980)", "Alien", "ALIEN", "(1979)", " (1979)"]
+    entries = spark.createDataFrame(list(enumerate(titles)), "movie_id long, title string")
+    assert [r.merged_id for r in audience.merged_catalogue(entries).orderBy("movie_id").collect()] == [0, 0, 2, 3, 3, 5, 6]
