@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from emberflow.operators.aggregate import equal_width_histogram, side_by_side
 from emberflow.operators.order import dense_index, first_k, top_n_per_key
+from emberflow.session import checkpoint_root
 from emberflow.sources.tables import load
 
 BID_COLUMNS = ["auctionid", "bid", "bidtime", "bidder", "bidderrate", "openbid", "price", "item", "daystolive"]
@@ -230,8 +231,10 @@ def purchases_of(bid_rows: DataFrame) -> DataFrame:
 
 
 def purchase_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Purchases, distinct buyers, revenue and the most purchased item."""
-    p = purchases_of(bids(spark, base_dir))
+    """Purchases, distinct buyers, revenue and the most purchased item. The purchases are stored,
+    as both halves of the report read them."""
+    checkpoint_root(spark)
+    p = purchases_of(bids(spark, base_dir)).checkpoint()
     totals = p.agg(F.count(F.lit(1)).alias("purchases"),
                    F.count_distinct(F.when(F.col("buyer") != "", F.col("buyer"))).alias("buyers"),
                    F.sum("amount").alias("revenue"))

@@ -5,10 +5,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emberflow.operators.aggregate import with_single_row
 from emberflow.operators.order import top_n_per_key
 from emberflow.operators.sample import stratified_exact, stratified_sample
 from emberflow.session import work_path
@@ -27,8 +26,8 @@ def value_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incidents per district (null is its own group) and each district's share."""
     d = incidents(spark, base_dir).distinct()
     counts = d.groupBy("pddistrict").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("_t"))
-    return with_single_row(counts, total).select("pddistrict", "n", (F.col("n") / F.col("_t")).alias("share"))
+    # The window holds one row per district.
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy()))
 
 
 VALUE_SHARE_SQL = """

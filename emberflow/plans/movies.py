@@ -237,16 +237,6 @@ FROM (SELECT CAST(floor((rated_at % 86400 + 86400) % 86400 / 3600) AS INTEGER) A
 """
 
 
-def discrete_median(df: DataFrame, column: str) -> DataFrame:
-    """Lower median of a discrete column from its value counts (one row per value), so
-    no task holds all values: the smallest v with at least half the values <= v."""
-    from pyspark.sql import Window
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.orderBy(column)
-    cum = counts.select(column, F.sum("_n").over(w).alias("_c"), F.sum("_n").over(Window.partitionBy()).alias("_t"))
-    return cum.where(F.col("_c") * 2 >= F.col("_t")).agg(F.min(column).alias("median"))
-
-
 def rating_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cardinalities and statistics of viewers, movies and ratings as (metric, value)."""
     r = ratings(spark, base_dir).distinct()
@@ -258,13 +248,13 @@ def rating_data_profile(spark: SparkSession, base_dir: str) -> DataFrame:
                    F.count_distinct("movie_id").alias("n_rated_movies"),
                    F.min(rating).alias("rating_min"), F.max(rating).alias("rating_max"),
                    F.avg(rating).alias("rating_mean"), F.count(rating).alias("_nn"),
+                   F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY rating)").alias("rating_median"),
                    *[F.count_if(rating == i).alias(f"_c{i}") for i in range(1, 6)])
     vstats = v.agg(F.count(F.lit(1)).alias("n_viewers"),
                    F.avg(F.when(F.col("age") > 0, F.col("age"))).alias("age_mean"),
                    F.count_distinct(F.lower(F.trim("occupation"))).alias("occupations"))
     mstats = m.agg(F.count(F.lit(1)).alias("n_movies"))
-    med = discrete_median(r, "rating").select(F.col("median").alias("rating_median"))
-    one = side_by_side(rstats, vstats, mstats, med)
+    one = side_by_side(rstats, vstats, mstats)
     metrics = {
         "n_viewers": F.col("n_viewers"), "n_movies": F.col("n_movies"), "n_ratings": F.col("n_ratings"),
         "n_raters": F.col("n_raters"), "n_rated_movies": F.col("n_rated_movies"),
