@@ -1,42 +1,66 @@
-"""Feature preparation as column expressions fitted by one small aggregate.
+"""Feature preparation in two steps, fit and transform.
 
-Each helper has a fit step that reduces the data to a few numbers or values per
-column (distinct category values, means and deviations, medians) and a transform
-step that is a plain column expression, so scoring stays inside whole-stage codegen.
+Scaling reduces the data to a few numbers per column and is then a plain column
+expression, so scoring stays inside whole-stage codegen. Categories have an index table
+that is joined to the rows, so a column may have any number of values.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_CATEGORY_VALUES = 10_000
-
+from emberflow.operators.order import dense_index
 
 def parse_number(text: Column) -> Column:
     """Text parsed as a decimal number; '?', empty or unparseable text gives null."""
     return text.try_cast("double")
 
 
-def one_hot_values(df: DataFrame, columns: list[str]) -> dict[str, list]:
-    """Distinct values per column in ascending order (the slots of a one-of-k encoding).
+@dataclass
+class OneHotIndex:
+    """The slot of every category value, kept as a table (feature, value, slot) however many there are.
 
-    Only distinct values travel: partial distinct sets per task, one merged set per column.
+    Slots count from 0 for each column, in ascending order of its values; ``sizes`` has
+    the number of values of each column.
     """
-    row = df.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
-    values = {c: list(row[c]) for c in columns}
-    for c, v in values.items():
-        if len(v) > MAX_CATEGORY_VALUES:
-            raise ValueError(f"column {c} has {len(v)} distinct values; too many for one-hot slots")
-    return values
-
-
-def one_hot_slots(values: dict[str, list]) -> Column:
-    """Concatenated 0/1 slots, one slot per known value of each column, all k kept."""
-    parts = []
-    for c, vals in values.items():
-        parts += [F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vals]
-    return F.array(*parts)
+
+    columns: list[str]
+    slots: DataFrame
+    sizes: list[int]
+
+    def encode(self, df: DataFrame, output: str) -> DataFrame:
+        """``df`` with a sparse vector of the columns' slots side by side, 1 where a row has the value.
+
+        A null or a value that the index lacks leaves its column's slots at 0.
+        """
+        slot_columns = [f"_slot_{i}" for i in range(len(self.columns))]
+        hot_columns = [f"_hot_{i}" for i in range(len(self.columns))]
+        encoded = df
+        for i, (column, slot, size) in enumerate(zip(self.columns, slot_columns, self.sizes)):
+            known = self.slots.where(F.col("feature") == i).select(F.col("value").alias("_value"), F.col("slot").alias(slot))
+            encoded = (encoded.join(known, F.col(column) == F.col("_value"), "left").drop("_value")
+                       .withColumn(slot, F.coalesce(slot, F.lit(size)).cast("double")))
+        # The slot after a column's last value stands for all others, and the encoder drops it.
+        others = df.sparkSession.range(1).select(*[F.lit(float(n)).alias(c) for n, c in zip(self.sizes, slot_columns)])
+        encoder = OneHotEncoder(inputCols=slot_columns, outputCols=hot_columns, dropLast=True).fit(others)
+        joined = VectorAssembler(inputCols=hot_columns, outputCol=output).transform(encoder.transform(encoded))
+        return joined.drop(*slot_columns, *hot_columns)
+
+
+def one_hot_index(df: DataFrame, columns: list[str]) -> OneHotIndex:
+    """Give every distinct value of ``columns``, which share one type, a slot."""
+    values = F.explode(F.array(*[F.struct(F.lit(i).alias("feature"), F.col(c).alias("value")) for i, c in enumerate(columns)]))
+    distinct = df.select(values.alias("_pair")).select("_pair.*").where(F.col("value").isNotNull()).distinct()
+    placed = dense_index(distinct, [F.col("feature"), F.col("value")], "place")
+    spans = {row["feature"]: row for row in
+             placed.groupBy("feature").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size")).collect()}
+    first = F.array(*[F.lit(spans[i]["first"] if i in spans else 0) for i in range(len(columns))])
+    return OneHotIndex(columns, placed.select("feature", "value", (F.col("place") - first[F.col("feature")]).alias("slot")),
+                       [spans[i]["size"] if i in spans else 0 for i in range(len(columns))])
 
 
 def moments(df: DataFrame, columns: list[str]) -> dict[str, tuple[float, float]]:

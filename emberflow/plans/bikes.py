@@ -3,12 +3,13 @@ encodings and scaling, code decoding, target transforms and regression metrics."
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberflow.functions.catalog import (FEELS_MAX_C, HUMIDITY_PCT, SEASONS, TEMP_MAX_C, WEATHER, WEEKDAYS,
                                          WIND_MAX_KMH, decode)
-from emberflow.ml.features import one_hot_slots, one_hot_values, standardized
+from emberflow.ml.features import one_hot_index, standardized
 from emberflow.ml.metrics import regression_summary
 from emberflow.operators.aggregate import describe
 from emberflow.sources.tables import load
@@ -67,8 +68,8 @@ FROM bike_hours GROUP BY season
 def one_hot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Calendar columns one-hot encoded with all k slots per column, concatenated."""
     b = bikes(spark, base_dir)
-    values = one_hot_values(b, CALENDAR)
-    return b.select("instant", one_hot_slots(values).alias("encoded"))
+    encoded = one_hot_index(b, CALENDAR).encode(b, "encoded")
+    return encoded.select("instant", vector_to_array("encoded").alias("encoded"))
 
 
 ONE_HOT_SQL = """

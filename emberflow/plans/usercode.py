@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf
 from pyspark.sql.window import Window
 
 from emberflow.operators.aggregate import combine_by_key, salt
@@ -76,28 +76,25 @@ FROM auction_bids GROUP BY 1
 """
 
 
-@udtf(returnType="link string, share double")
+@arrow_udtf(returnType="page string, link string, share double")
 class LinkShares:
     """One row per link of a page with the page's rank share 1 / (number of links);
-    a repeated link gets one row per occurrence, an empty or null list none."""
+    a repeated link gets one row per occurrence, an empty or null list none.
+    Pages arrive and leave as whole Arrow batches."""
 
-    def eval(self, links):
-        if not links:
-            return
-        share = 1.0 / len(links)
-        for link in links:
-            yield link, share
+    def eval(self, pages: pa.RecordBatch) -> Iterator[pa.Table]:
+        links = pages.column("links")
+        page = pc.list_parent_indices(links)
+        share = pc.divide(1.0, pc.cast(pc.list_value_length(links), pa.float64()))
+        yield pa.table({"page": pages.column("page").take(page), "link": pc.list_flatten(links), "share": share.take(page)})
 
 
-LINK_SHARES_QUERY = """
-SELECT p.page, s.link, s.share
-FROM {pages} AS p, LATERAL link_shares(p.links) AS s
-"""
+LINK_SHARES_QUERY = "SELECT page, link, share FROM link_shares(TABLE(SELECT page, links FROM {pages}))"
 
 
 def link_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Expand each page into its links with the share of rank each link carries, using
-    a registered Python table function in a lateral join."""
+    a registered Python table function over the whole table."""
     spark.udtf.register("link_shares", LinkShares)
     return spark.sql(LINK_SHARES_QUERY, pages=load(spark, base_dir, "page_links"))
 

@@ -1,5 +1,6 @@
 import pytest
 
+from emberflow.ml.features import one_hot_index
 from emberflow.operators.aggregate import describe
 from emberflow.plans import bikes as B
 from tests.oracle import assert_same
@@ -37,3 +38,19 @@ def test_describe_golden(spark):
 def test_one_hot_has_one_slot_set_per_column(spark, sf001):
     rows = B.one_hot(spark, sf001).collect()
     assert all(sum(r.encoded) == len(B.CALENDAR) for r in rows)
+
+
+def test_one_hot_of_many_values_stays_sparse(spark):
+    n = 100_000
+    rows = spark.range(n).selectExpr("id", "concat('v', lpad(id, 6, '0')) as code", "if(id % 3 = 0, null, 'x') as kind")
+    index = one_hot_index(rows, ["code", "kind"])
+    assert index.sizes == [n, 1]
+    new = spark.createDataFrame([(-1, "unknown", "x")], "id long, code string, kind string")
+    found = {r.id: r.encoded for r in index.encode(rows.where("id in (0, 5, 99999)").union(new), "encoded").collect()}
+    assert {i: (v.size, v.indices.tolist()) for i, v in found.items()} == {
+        0: (n + 1, [0]), 5: (n + 1, [5, n]), 99999: (n + 1, [99999]), -1: (n + 1, [n])}
+
+
+def test_one_hot_without_values(spark):
+    empty = spark.createDataFrame([(1, None)], "id long, code string")
+    assert one_hot_index(empty, ["code"]).encode(empty, "encoded").first().encoded.size == 0
