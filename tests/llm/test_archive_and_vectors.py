@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 import pytest
 
 from emberflow.llm import vector_search, warc
@@ -64,3 +65,28 @@ def test_repeated_vectors_count_once(spark):
     for parts in (1, 4):
         found = vector_search.nearest(table.repartition(parts), table.where("vec_id = 0"), k=5).orderBy("rank").collect()
         assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
+def test_segments_and_blocks_give_the_same_matches(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = [(i, [rng.gauss(0, 900 if i % 2 else 1) for _ in range(5)]) for i in range(400)] + [(7, [9.0] * 5)] * 50
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    whole = sorted(vector_search.nearest(table, table.where("vec_id % 7 = 0")).collect())
+    monkeypatch.setattr(vector_search, "SEGMENT_ROWS", 60)
+    monkeypatch.setattr(vector_search, "QUERY_ROWS", 11)
+    assert sorted(vector_search.nearest(table, table.where("vec_id % 7 = 0")).collect()) == whole
+
+
+def test_most_exact_vectors_are_never_read(monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = np.floor(rng.normal(0, 300, (4000, 32)))
+    segment = vector_search.Segment(vector_search.segment_row(0, 32, np.arange(4000), vectors))
+    read = []
+    exact = segment.read
+    monkeypatch.setattr(segment, "read", lambda rows: read.append(len(rows)) or exact(rows))
+    found = segment.search(np.arange(100), vectors[:100], 5)
+    assert 0 < sum(read) < 0.05 * 100 * len(vectors)
+    scores = vectors[:100] @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert [vec_id for _, vec_id, _ in found] == best.ravel().tolist()
