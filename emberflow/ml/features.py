@@ -55,7 +55,8 @@ def one_hot_index(df: DataFrame, columns: list[str]) -> OneHotIndex:
     """Give every distinct value of ``columns``, which share one type, a slot."""
     values = F.explode(F.array(*[F.struct(F.lit(i).alias("feature"), F.col(c).alias("value")) for i, c in enumerate(columns)]))
     distinct = df.select(values.alias("_pair")).select("_pair.*").where(F.col("value").isNotNull()).distinct()
-    placed = dense_index(distinct, [F.col("feature"), F.col("value")], "place")
+    # Every column joins the index, so it is stored once.
+    placed = dense_index(distinct, [F.col("feature"), F.col("value")], "place").checkpoint()
     spans = {row["feature"]: row for row in
              placed.groupBy("feature").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size")).collect()}
     first = F.array(*[F.lit(spans[i]["first"] if i in spans else 0) for i in range(len(columns))])
