@@ -140,15 +140,17 @@ def bag_of_words_of(rows: DataFrame, stop_words: list[str] | None = None, min_pa
     """Binary bag-of-words: per page the sorted vocabulary indexes of its tokens.
 
     The vocabulary (tokens in at least ``min_pages`` pages, by page count then token)
-    is numbered by a range-partitioned dense index and joined back, so neither the
-    vocabulary nor any page's tokens pass through the driver.
+    is numbered by a range-partitioned dense index and joined back, so no page's tokens pass
+    through the driver. Spark estimates the tokens by the size of the stored, compressed
+    pages, so it must be told not to broadcast them.
     """
     tokens = page_tokens(rows, stop_words or STOP_WORDS)
     df = tokens.groupBy("token").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= min_pages)
     vocab = dense_index(df, [F.col("pages").desc(), F.col("token").asc()], "index").select(
         "token", F.col("index").cast("int"))
-    hits = tokens.join(vocab, "token").groupBy("urlid").agg(F.sort_array(F.collect_set("index")).alias("indices"))
-    return (rows.select("urlid").join(hits, "urlid", "left")
+    known = tokens.hint("merge").join(broadcast_if_small(vocab, 100_000), "token")
+    hits = known.groupBy("urlid").agg(F.sort_array(F.collect_set("index")).alias("indices"))
+    return (rows.select("urlid").join(hits.hint("merge"), "urlid", "left")
             .select("urlid", F.coalesce("indices", F.array().cast("array<int>")).alias("indices")))
 
 

@@ -64,3 +64,13 @@ def test_split_weighted_shares(spark, sf001):
     for name, w in zip(P.SPLITS, [0.8, 0.1, 0.1]):
         assert abs(shares.get(name, 0) - w) <= 4 * math.sqrt(n * w * (1 - w)) / n
     assert sorted(map(tuple, s.collect())) == sorted(map(tuple, P.split_weighted(spark, sf001).collect()))
+
+
+def test_page_tokens_are_not_broadcast(spark, tmp_path):
+    pages = spark.range(50).select(F.col("id").alias("urlid"), F.lit('{"title": "red kite", "body": "over the hill"}').alias("boilerplate"))
+    pages.write.parquet(str(tmp_path / "pages"))
+    bag = P.bag_of_words_of(spark.read.parquet(str(tmp_path / "pages")))
+    plan = bag._jdf.queryExecution().executedPlan().toString()
+    sides = plan.split("BroadcastExchange")[1:]
+    assert not any("Generate explode" in side.split("Scan")[0] for side in sides)
+    assert [r.indices for r in bag.distinct().collect()[:1]] == [[0, 1, 2, 3]]
