@@ -1,5 +1,7 @@
 """Tables stored as folders, late messages, and values on the edge of what jobs must tell apart."""
 
+from types import SimpleNamespace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,7 +60,10 @@ def test_empty_values_count_as_values(spark):
 
 def test_all_tied_recommendations_are_seen(spark):
     def recommend(n):
-        items = F.transform(F.sequence(F.lit(0), F.lit(min(n, 60) - 1)), lambda i: F.struct((60 - i).alias("movie_id"), F.lit(1.0).alias("rating")))
-        return spark.range(1).select(F.col("id").alias("user_id"), items.alias("recommendations"))
-    top = factors._ranked(factors.settled(recommend, 10), "user_id", "movie_id", 10)
+        items = F.transform(F.sequence(F.lit(0), F.lit(min(n, 60) - 1)), lambda i: F.struct((60 - i).alias("movie_no"), F.lit(1.0).alias("rating")))
+        return spark.range(1).select(F.col("id").alias("user_no"), items.alias("recommendations"))
+    model = SimpleNamespace(recommendForAllUsers=recommend, recommendForUserSubset=lambda users, n: recommend(n),
+                            recommendForAllItems=None, recommendForItemSubset=None)
+    rated = spark.range(1, 61).select(F.lit(0).alias("user_no"), F.lit(0).alias("user_id"), F.col("id").alias("movie_no"), F.col("id").alias("movie_id"))
+    top = factors.top_matches(model, rated, "user", "movie", 10)
     assert sorted(r.movie_id for r in top.collect()) == list(range(1, 11))
