@@ -23,6 +23,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -35,7 +36,8 @@ from emberflow.sources.tables import load
 BLANK = "▁"  # how sentencepiece writes a blank
 CUT = re.compile(r" (?<=\S )(?=\S)")
 AT_ONCE = 500  # segments encoded in one call
-MOST_KNOWN, MOST_LETTERS = 1_000_000, 1 << 25  # segments a worker remembers, and their length
+MOST_KNOWN, MOST_LETTERS = 500_000, 1 << 24  # segments a worker remembers, and their length
+BLOCK_BYTES = 1 << 20  # text cut into segments at a time, as these take many times its memory
 COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 COUNTED = "doc_id bigint, " + "".join(f"{name} bigint, " for name in COUNTS)
 LINKED = f"shard bigint, {COUNTED} groups_sha256 string, pairs array<bigint>, times array<bigint>"
@@ -184,6 +186,13 @@ def read(path: str) -> bytes:
         return file.read()
 
 
+def in_blocks(docs: pa.Table) -> list[pa.Table]:
+    """``docs`` (text) in parts with about ``BLOCK_BYTES`` of text each."""
+    block = np.cumsum(pc.fill_null(pc.binary_length(docs["text"]), 0).to_numpy(), dtype=np.int64) // BLOCK_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(docs)]
+    return [docs.slice(start, end - start) for start, end in zip(edges, edges[1:])]
+
+
 def texts_in_segments(known: Segments, texts: list[str | None]) -> tuple[list[np.ndarray], list[str]]:
     """The numbers of each text's segments, and its groups written out. Texts that are null, empty
     or not spelt by the tokens have none."""
@@ -201,7 +210,9 @@ def facing_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
 
     @F.arrow_udf("string")
     def groups(texts: pa.Array) -> pa.Array:
-        return pa.array(texts_in_segments(known_segments(*files), texts.to_pylist())[1], pa.string())
+        known = known_segments(*files)
+        blocks = in_blocks(pa.table({"text": texts}))
+        return pa.array(chain.from_iterable(texts_in_segments(known, block["text"].to_pylist())[1] for block in blocks), pa.string())
 
     return docs.select(F.struct("*").alias("row"), groups("text").alias("groups"))
 
@@ -218,6 +229,9 @@ def link_tokens(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
     files = read(byte_bpe), read(piece_bpe)
 
     def link(docs: pa.Table) -> pa.Table:
+        return pa.concat_tables([link_block(block) for block in in_blocks(docs)])
+
+    def link_block(docs: pa.Table) -> pa.Table:
         known = known_segments(*files)
         numbers, groups = texts_in_segments(known, docs["text"].to_pylist())
         lengths = np.diff(known.pair_ends)

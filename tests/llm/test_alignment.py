@@ -4,6 +4,7 @@ import hashlib
 import os
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
@@ -84,3 +85,13 @@ def test_forgets_when_full(monkeypatch):
     first = alignment.texts_in_segments(known, ["one two", "three"])[1]
     assert alignment.texts_in_segments(known, ["four five"])[1] != first[:1] and len(known.number) == 2
     assert alignment.texts_in_segments(known, ["one two", "three"])[1] == first
+
+
+def test_a_shard_is_read_in_blocks(spark):
+    texts = [f"{i} " + "some words said again " * 12_000 for i in range(9)] + [None, ""]
+    docs = pa.table({"doc_id": list(range(11)), "text": texts})
+    blocks = alignment.in_blocks(docs)
+    assert pa.concat_tables(blocks).equals(docs)
+    assert max(sum(len(t or "") for t in block["text"].to_pylist()) for block in blocks) <= alignment.BLOCK_BYTES + len(texts[0])
+    rows = alignment.link_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), *FILES).collect()
+    assert sorted((tuple(r) for r in rows), key=key) == sorted(((i, *e) for i, e in enumerate(expected(texts))), key=key)
