@@ -95,6 +95,26 @@ def test_spread_panes_golden(spark):
         spread_panes(panes, "pane_start", ["name"], "n", 3, 2, "total")
 
 
+def test_window_sums_need_no_row_per_window_before_the_end(spark):
+    from collections import Counter
+
+    from emberflow.operators.aggregate import spread_panes
+
+    # Panes on both sides of zero and of the edges between slices, of one name and of none.
+    rows = [(name, sec, 1 + sec % 3) for name in ("s", None) for sec in (-190, -181, -180, -179, -1, 0, 2, 170, 178, 179, 180, 181, 400)]
+    panes = spark.createDataFrame(rows, "name string, sec long, n long").select("name", F.timestamp_seconds("sec").alias("pane_start"), "n")
+    for keys in (["name"], []):
+        want = Counter()
+        for name, sec, n in rows:
+            for start in range(sec - 2, sec + 1):
+                want[(name, start) if keys else start] += n
+        sums = spread_panes(panes, "pane_start", keys, "n", 3, 1, "total")
+        got = [((r.name, int(r.window_start.timestamp())) if keys else int(r.window_start.timestamp()), r.total) for r in sums.collect()]
+        assert len(got) == len(want) and dict(got) == want
+        # A sum per window would keep every window of a task in memory.
+        assert "Aggregate" not in sums._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_genre_mask_members_round_trip(spark):
     from emberflow.functions.catalog import genre_mask, mask_members
 
