@@ -57,6 +57,11 @@ def stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    """Where tokens begin, and where they end."""
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2).T
+
+
 class Tokenizers:
     """Both tokenizers, from the contents of their files."""
 
@@ -77,19 +82,20 @@ class Tokenizers:
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None:
         """A's tokens of a blank and ``text`` and the byte at which each ends, then B's. None if
         the tokens don't spell the text."""
-        found = self.a.encode(f" {text}", add_special_tokens=False)
-        pieces = self.b.encode(text, return_type="proto").pieces
-        a, b = np.array(found.ids, np.int64), np.array([p.id for p in pieces], np.int64)
         spelt = f" {text}".encode()
-        if any(b"".join([known[i] for i in ids.tolist()]) != spelt for known, ids in ((self.a_bytes, a), (self.b_bytes, b))):
+        found = self.a.encode(f" {text}", add_special_tokens=False)
+        pieces = self.b.encode(spelt[1:], return_type="offset_mapping")
+        ids = found.ids, pieces["ids"]
+        if any(b"".join(map(known.__getitem__, of)) != spelt for known, of in zip((self.a_bytes, self.b_bytes), ids)):
             return None
+        a, b = (np.array(of, np.int64) for of in ids)
         # A's spans count characters. Tokens that share a character all span it whole.
         letters = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
         byte = np.concatenate([[0], np.cumsum(1 + (letters > 0x7F) + (letters > 0x7FF) + (letters > 0xFFFF))])
-        begin, end = np.array(found.offsets, np.int64).T
+        begin, end = spans(found.offsets)
         a_ends = np.where(np.append(begin[1:] < end[:-1], False), np.cumsum(self.a_sizes[a]), byte[end])
         # B's count bytes, without the first blank. Of tokens that share a character, only the last has a span.
-        begin, end = np.array([(p.begin, p.end) for p in pieces], np.int64).T
+        begin, end = spans(pieces["offsets"])
         return a, a_ends, b, np.where(begin == end, np.cumsum(self.b_sizes[b]), end + 1)
 
 
@@ -108,10 +114,33 @@ class Segments:
         self.counts = np.zeros((0, len(COUNTS)), np.int64)
         self.pairs = self.times = np.zeros(0, np.int64)
         self.pair_ends = np.zeros(1, np.int64)
+        self.again = np.zeros(0, bool)  # whether a segment came again since it was learned or last kept
+
+    def forget_rare(self) -> None:
+        """Keep only the segments that came again. Most of a corpus' segments are rare, but most of its
+        text is made of few."""
+        kept = np.flatnonzero(self.again)
+        names = list(self.number)  # in the order of their numbers
+        names = [names[n] for n in kept.tolist()]
+        self.number = dict(zip(names, range(len(names))))
+        self.letters = sum(map(len, names))
+        self.groups = [self.groups[n] for n in kept.tolist()]
+        self.counts = self.counts[kept]
+        lengths = np.diff(self.pair_ends)[kept]
+        place = stretches(self.pair_ends[kept], lengths)
+        self.pairs, self.times = self.pairs[place], self.times[place]
+        self.pair_ends = np.append(0, np.cumsum(lengths))
+        self.again = np.zeros(len(kept), bool)
+
+    def too_many(self, new: set[str]) -> bool:
+        return len(self.number) + len(new) > MOST_KNOWN or self.letters > MOST_LETTERS
 
     def learn(self, segments: set[str]) -> None:
-        new = segments - self.number.keys()
-        if len(self.number) + len(new) > MOST_KNOWN or self.letters > MOST_LETTERS:
+        new = {s for s in segments if s not in self.number}
+        self.again[[self.number[s] for s in segments - new]] = True
+        if self.too_many(new):
+            self.forget_rare()
+        if self.too_many(new):
             self.forget()
             new = segments
         # Segments with white space at an end are only encoded alike at an end of a text.
@@ -134,6 +163,7 @@ class Segments:
     def _add(self, segments: list[str], tokens: tuple | None) -> None:
         self.number.update(zip(segments, range(len(self.groups), len(self.groups) + len(segments))))
         self.letters += sum(map(len, segments))
+        self.again = np.append(self.again, np.zeros(len(segments), bool))
         if tokens is None:
             self.groups += [None] * len(segments)
             self.counts = np.concatenate([self.counts, np.zeros((len(segments), len(COUNTS)), np.int64)])

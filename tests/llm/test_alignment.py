@@ -95,3 +95,19 @@ def test_a_shard_is_read_in_blocks(spark):
     assert max(sum(len(t or "") for t in block["text"].to_pylist()) for block in blocks) <= alignment.BLOCK_BYTES + len(texts[0])
     rows = alignment.link_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), *FILES).collect()
     assert sorted((tuple(r) for r in rows), key=key) == sorted(((i, *e) for i, e in enumerate(expected(texts))), key=key)
+
+
+def test_segments_that_come_again_stay_known(monkeypatch):
+    monkeypatch.setattr(alignment, "MOST_KNOWN", 4)
+    tokenizers = alignment.Tokenizers(*map(alignment.read, FILES))
+    known = alignment.Segments(tokenizers)
+    for text in ("two one", "one three", "four five"):
+        alignment.texts_in_segments(known, [text])
+    assert known.number.keys() == {"one", "four", "five"}
+    whole = alignment.Segments(tokenizers)
+    assert alignment.texts_in_segments(known, ["five one"])[1] == alignment.texts_in_segments(whole, ["five one"])[1]
+    for segment, n in known.number.items():
+        alignment.texts_in_segments(whole, [segment])
+        m = whole.number[segment]
+        assert known.counts[n].tolist() == whole.counts[m].tolist()
+        assert known.pairs[slice(*known.pair_ends[n:n + 2])].tolist() == whole.pairs[slice(*whole.pair_ends[m:m + 2])].tolist()
