@@ -173,5 +173,21 @@ def test_recoveries_match_across_batches_and_restarts(spark):
     assert run() == {0: 1.0, 1: 300.0, 2: None, 3: 60.0}
     _write_batches(spark, f"{root}/in3", far)
     run()
-    state = spark.read.format("statestore").load(f"{root}/cp/matches").select("key.*")
+    state = spark.read.format("statestore").load(f"{root}/cp/matches").select(F.explode("value.groupState.names").alias("name"))
     assert {r.name for r in state.collect()} == {"u", "v"}  # only what lies ahead or has just passed
+
+
+def test_recoveries_of_many_senders_share_their_state(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    start = T0 - T0 % 3_600_000
+    alerts = [("alerts", 0, i, None, _alert(f"s{i}", start + i), start + i) for i in range(1500)]
+    # Every third sender stays silent; the others beat after a time of their own, some across the hour's end.
+    alerts += [("alerts", 1, i, None, _alert(f"s{i}", start + 3_599_000), start + 3_599_000) for i in range(1500)]
+    beats = [("heartbeats", 0, 2 * i + n, None, _hb(f"s{i}", at + 1000 + i), at + 1000 + i)
+             for i in range(1500) if i % 3 for n, at in enumerate((start + i, start + 3_599_000))]
+    _write_batches(spark, f"{root}/in", [alerts[:2000] + beats[1000:], alerts[2000:] + beats[:1000]])
+    streams = [broker.file_messages(spark, f"{root}/in/*", max_files_per_trigger=1) for _ in range(2)]
+    rows = jobs.recoveries_job(*streams, f"{root}/cp", f"{root}/out").collect()
+    want = {(p, i): (1000 + i) / 1000 if i % 3 else None for p in (0, 1) for i in range(1500)}
+    assert {(r.partition, r.offset): r.recovery_seconds for r in rows} == want and len(rows) == len(want)
+    assert spark.read.format("statestore").load(f"{root}/cp/matches").count() <= 2 * 32  # not one for each sender
